@@ -1,0 +1,58 @@
+"""Exact order statistics of groups that may be too large for one task."""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+Rank = Callable[[Column], Column]
+
+# Bands are about 1.6% wide, so even values up to 1e12 fall into a few thousand of them.
+_BANDS_PER_E_FOLD = 64
+_FINEST_BAND = 1e-6
+
+
+def nearest_rank(numerator: int, denominator: int) -> Rank:
+    """The rank ``ceil(n * numerator / denominator)`` among ``n`` values, in integer arithmetic."""
+    return lambda n: F.call_function("div", n * numerator + (denominator - 1), F.lit(denominator))
+
+
+def order_statistics(rows: DataFrame, group: Sequence[str], value: str, **ranks: Rank) -> DataFrame:
+    """For each group, its non-null values at the given ranks, and their number as ``value_count``.
+
+    A rank is a function of that number and counts from 1. A histogram over logarithmic bands finds
+    the band that holds each rank, and only the distinct values of those bands are sorted. ``rows``
+    is read twice. Nulls in ``group`` form groups of their own.
+    """
+    number = F.col(value)
+    band = F.signum(number) * F.floor(F.log1p(F.abs(number) / _FINEST_BAND) * _BANDS_PER_E_FOLD)
+    values = rows.where(F.isnotnull(number)).select(
+        F.struct(*group).alias("key"), band.cast("int").alias("band"), number.alias("value")
+    )
+
+    whole_group = Window.partitionBy("key")
+    holds = {
+        name: F.col(name).between(F.col("before") + 1, F.col("before") + F.col("count"))
+        for name in ranks
+    }
+    wanted_bands = (
+        values.groupBy("key", "band")
+        .count()
+        .withColumn("before", F.sum("count").over(whole_group.orderBy("band")) - F.col("count"))
+        .withColumn("value_count", F.sum("count").over(whole_group))
+        .withColumns({name: rank(F.col("value_count")) for name, rank in ranks.items()})
+        .where(reduce(Column.__or__, holds.values()))
+        .drop("count")
+    )
+
+    in_band = F.sum("count").over(Window.partitionBy("key", "band").orderBy("value"))
+    return (
+        values.join(wanted_bands, ["key", "band"])
+        .groupBy(*wanted_bands.columns, "value")
+        .count()
+        .withColumn("before", F.col("before") + in_band - F.col("count"))
+        .groupBy("key", "value_count")
+        .agg(*(F.min(F.when(found, F.col("value"))).alias(name) for name, found in holds.items()))
+        .select("key.*", "value_count", *ranks)
+    )
