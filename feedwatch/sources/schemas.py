@@ -110,7 +110,6 @@ OUTBOX = layout(event_id=TEXT, queue_name=TEXT, batch_config_sk=LONG, body=TEXT,
 ROUTES = layout(queue_name=TEXT, address=TEXT, fifo=FLAG)
 ATTEMPTS = layout(attempt_id=LONG, event_id=TEXT, sent_dttm=TIME, http_status=INT, error_text=TEXT)
 
-# The first column of each table is its key.
 DECLARED = {
     "batch_config": FEEDS,
     "batch_config_dtl": EXPECTED_FILES,
@@ -128,6 +127,11 @@ DECLARED = {
 METADATA_TABLES = ("batch_config", "batch_config_dtl", "batch_txn", "batch_txn_dtl")
 
 
+def key_of(table: str) -> str:
+    """The key column of a declared table, which is its first."""
+    return DECLARED[table].names[0]
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep the declared columns that ``rows`` has, under their declared names and types.
 
