@@ -1,50 +1,39 @@
 """Strict reading of JSON text into ``VARIANT`` values, and typed access to those."""
 
 import re
-from collections.abc import Callable
+import secrets
 from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedwatch.functions.evaluation import let
+
 # The member of a sender's notice that says when the file's data was extracted.
 EXTRACT_MEMBER = "extracttimestamp"
 
 JSON_TYPES = ("object", "array", "string", "number", "boolean", "null")
 
+_SEAL = secrets.token_hex(8)
+
 
 def parse_strict(text: Column) -> Column:
     """Parse exactly one standard JSON value without repeated member names; null otherwise.
 
     ``try_parse_json`` stops after the first value and ignores whatever follows it. Parsing
-    ``[text, hash(text)]`` makes it read to the end: the hash comes second only if the text was
-    one whole value, and a text cannot fake that because it cannot contain its own hash.
+    ``[text, seal]`` makes it read to the end: the seal comes second only if the text was one whole
+    value, and no text can fake that, because the seal is drawn at random.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return _let(
-        F.try_parse_json(sealed),
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
+    return let(
+        sealed,
         lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
+            F.isnotnull(F.try_variant_get(pair, f"$[1].{_SEAL}", "variant")),
             F.try_variant_get(pair, "$[0]", "variant"),
         ),
     )
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def evaluated_once(value: Column) -> Column:
-    """Select ``value`` so that filters above the selection use the result, not the expression.
-
-    Predicate pushdown would otherwise copy a costly expression, such as a parse, into every
-    condition that mentions it. It stops at a generator.
-    """
-    return F.explode(F.array(value))
-
-
 class JsonValue:
     """Typed views of a ``VARIANT`` column, in which SQL null stands for an absent value."""
 
@@ -102,7 +91,7 @@ class JsonValue:
 def string_member(document: Column, name: str) -> Column:
     """A top-level member of well-formed JSON text, if it is a string; null otherwise."""
     member = JsonValue(parse_strict(document)).member(name)
-    return _let(member.variant, lambda value: JsonValue(value).text)
+    return let(member.variant, lambda value: JsonValue(value).text)
 
 
 def member_text(document: Column, name: str) -> Column:
@@ -117,4 +106,4 @@ def member_text(document: Column, name: str) -> Column:
         as_written = F.get_json_object(document, f"$['{name}']")
         return F.coalesce(value.text, F.when(~value.has_type("null"), as_written))
 
-    return _let(JsonValue(parse_strict(document)).member(name).variant, as_text)
+    return let(JsonValue(parse_strict(document)).member(name).variant, as_text)

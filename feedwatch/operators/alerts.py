@@ -33,8 +33,9 @@ def open_alerts(tables: Tables, settings: SweepSettings) -> DataFrame:
         "extract_text": shown(time_text(F.col("extract_dt"))),
     }
     said = [c.FEED, "missing_count", *texts, c.TARGET_SCRIPT, c.TARGET_APP]
+    feeds = tables.feeds.select(c.FEED, c.FEED_NAME, c.TARGET_APP, c.TARGET_SCRIPT)
     return (
-        completeness.with_feed(summary, tables.feeds, [c.FEED_NAME, c.TARGET_APP, c.TARGET_SCRIPT])
+        summary.join(feeds, c.FEED, "left")
         .withColumns(texts)
         .withColumn("message", fill(settings.open_template, *map(F.col, said)))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedwatch import columns as c
 from feedwatch.functions import rules
 from feedwatch.functions.times import HOUR, elapsed, instant
+from feedwatch.operators.joins import skew_join
 
 RECEIVED = "file_rcvd"
 FEED_FILE = [c.FEED, c.FILE]
@@ -38,19 +39,18 @@ def open_batches(batches: DataFrame, overdue_at: datetime | None = None) -> Data
 def awaited_files(files: DataFrame, opened: DataFrame) -> DataFrame:
     """The expected files of feeds that have one of the ``opened`` batches."""
     waiting_feeds = opened.select(c.FEED).distinct()
-    return files.select(c.FEED, c.FILE, c.FILE_NAME).join(waiting_feeds, c.FEED, "left_semi")
+    return skew_join(files.select(*FEED_FILE, c.FILE_NAME), waiting_feeds, c.FEED, "left_semi")
 
 
 def receipts_in(receipts: DataFrame, batches: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """The receipts that belong to one of ``batches``, with the named columns of that batch."""
-    return receipts.join(
-        batches.select(c.BATCH, *details), c.BATCH, "inner" if details else "left_semi"
-    )
+    how = "inner" if details else "left_semi"
+    return skew_join(receipts, batches.select(c.BATCH, *details), c.BATCH, how)
 
 
 def with_feed(rows: DataFrame, feeds: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add the named columns of each row's feed; they are null if it is not configured."""
-    return rows.join(feeds.select(c.FEED, *details), c.FEED, "left")
+    return skew_join(rows, feeds.select(c.FEED, *details), c.FEED, "left")
 
 
 def unmatched_files(awaited: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -134,11 +134,11 @@ def with_file_counts(batches: DataFrame, files: DataFrame, receipts: DataFrame)
     expected = files.groupBy(c.FEED).agg(F.count("*").alias("expected_count"))
     received = (
         receipts.select(*BATCH_FILE)
-        .join(files.select(*FEED_FILE), FEED_FILE, "left_semi")
+        .transform(skew_join, files.select(*FEED_FILE), FEED_FILE, "left_semi")
         .groupBy(c.BATCH, c.FEED)
         .agg(F.count_distinct(c.FILE).alias("received_count"))
     )
-    counted = batches.join(received, [c.BATCH, c.FEED], "left").join(expected, c.FEED, "left")
+    counted = skew_join(batches.join(received, [c.BATCH, c.FEED], "left"), expected, c.FEED, "left")
     return counted.fillna(0, ["expected_count", "received_count"])
 
 
@@ -162,13 +162,13 @@ def overdue_batches(
 def missing_files_by_batch(files: DataFrame, opened: DataFrame, receipts: DataFrame) -> DataFrame:
     """The files that each open batch lacks, and where and when each of them was last seen."""
     seen = (
-        receipts.join(opened.select(c.BATCH, F.lit(True).alias("is_open")), c.BATCH, "left")
+        skew_join(receipts, opened.select(c.BATCH, F.lit(True).alias("is_open")), c.BATCH, "left")
         .groupBy(*FEED_FILE)
         .agg(F.max("is_open").alias("is_open"), F.max(c.CREATED).alias("last_received"))
     )
     missing = batch_checklist(files, opened, receipts).where(is_missing())
     # The file is missing from this batch, so an open batch that has it must be another one.
-    return missing.join(seen, FEED_FILE, "left").select(
+    return skew_join(missing, seen, FEED_FILE, "left").select(
         c.BATCH,
         c.FILE,
         c.FEED,

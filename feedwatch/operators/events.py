@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from feedwatch import codes
 from feedwatch import columns as c
 from feedwatch.functions import envelope
-from feedwatch.functions.json_values import (
-    EXTRACT_MEMBER,
-    JsonValue,
-    evaluated_once,
-    member_text,
-    parse_strict,
-)
+from feedwatch.functions.evaluation import with_computed
+from feedwatch.functions.json_values import EXTRACT_MEMBER, JsonValue, member_text, parse_strict
 from feedwatch.functions.text import UNSET, shown
 from feedwatch.functions.times import instant, parse_second_text
 from feedwatch.operators.alerts import KIND
+from feedwatch.operators.joins import skew_join
 from feedwatch.settings import CONTROL_QUEUE, SweepSettings
 
 
@@ -44,7 +40,7 @@ def control_messages(messages: DataFrame) -> DataFrame:
 def with_sending_feed(messages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add the feed's name and target object, and ``is_configured``."""
     known = feeds.select(c.FEED, c.FEED_NAME, c.TARGET_OBJECT, F.lit(True).alias("is_configured"))
-    return messages.join(known, c.FEED, "left").fillna(False, ["is_configured"])
+    return skew_join(messages, known, c.FEED, "left").fillna(False, ["is_configured"])
 
 
 def exception_events(messages: DataFrame, clock: datetime) -> DataFrame:
@@ -102,8 +98,9 @@ def broken_envelopes(outbox: DataFrame) -> DataFrame:
     return (
         outbox.withColumn("document", parse_strict(F.col("body")))
         .withColumn("members", document.members)
-        .select(*outbox.columns, evaluated_once(reason).alias("reason"))
+        .transform(with_computed, "reason", reason)
         .where(F.isnotnull("reason"))
+        .drop("document", "members")
     )
 
 

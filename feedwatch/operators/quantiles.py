@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwatch.operators.joins import skew_join
+
 Rank = Callable[[Column], Column]
 
 # Bands are about 1.6% wide, so even values up to 1e12 fall into a few thousand of them.
@@ -48,7 +50,7 @@ def order_statistics(rows: DataFrame, group: Sequence[str], value: str, **ranks:
 
     in_band = F.sum("count").over(Window.partitionBy("key", "band").orderBy("value"))
     return (
-        values.join(wanted_bands, ["key", "band"])
+        skew_join(values, wanted_bands, ["key", "band"])
         .groupBy(*wanted_bands.columns, "value")
         .count()
         .withColumn("before", F.col("before") + in_band - F.col("count"))
