@@ -71,6 +71,11 @@ def key_or_no_match(key: Column) -> Column:
     return F.coalesce(key, F.lit(codes.NO_MATCH_KEY))
 
 
+def is_for_control() -> Column:
+    """The message is aimed at the control service, with exactly its code."""
+    return F.col("target_cd") == codes.CONTROL_TARGET
+
+
 def is_accepted() -> Column:
     """The send was answered with status 200. No answer is a failure, so this is never null."""
     return F.col("http_status").eqNullSafe(codes.HTTP_OK)

@@ -44,6 +44,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.lit(MICROSECOND))
 
 
+def as_zoned(time: Column) -> Column:
+    """The same instant as a ``TIMESTAMP``, which watermarks require."""
+    return F.timestamp_micros(micros_between(instant(datetime(1970, 1, 1)), time))
+
+
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     """``end - start`` in ``unit``, with fractions."""
     return micros_between(start, end) / (unit / MICROSECOND)

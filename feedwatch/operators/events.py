@@ -10,6 +10,7 @@ from feedwatch import columns as c
 from feedwatch.functions import envelope
 from feedwatch.functions.evaluation import with_computed
 from feedwatch.functions.json_values import EXTRACT_MEMBER, JsonValue, member_text, parse_strict
+from feedwatch.functions.rules import is_for_control
 from feedwatch.functions.text import UNSET, shown
 from feedwatch.functions.times import instant, parse_second_text
 from feedwatch.operators.alerts import KIND
@@ -33,8 +34,8 @@ def alert_events(alerts: DataFrame, settings: SweepSettings) -> DataFrame:
 
 
 def control_messages(messages: DataFrame) -> DataFrame:
-    """The messages aimed at the control service, without redeliveries. Works on a stream too."""
-    return messages.where(F.col("target_cd") == codes.CONTROL_TARGET).dropDuplicates([c.MESSAGE])
+    """The messages aimed at the control service, without redeliveries."""
+    return messages.where(is_for_control()).dropDuplicates([c.MESSAGE])
 
 
 def with_sending_feed(messages: DataFrame, feeds: DataFrame) -> DataFrame:

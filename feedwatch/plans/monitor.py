@@ -13,7 +13,13 @@ from feedwatch.functions.times import clock_label
 from feedwatch.operators import alerts, completeness, events, freshness
 from feedwatch.operators.alerts import ALERT_KEY, KIND
 from feedwatch.operators.publishing import Publisher, Route, route_to
-from feedwatch.settings import CONTROL_QUEUE, DEFAULT_CLOCK, GRACE_DAYS, SweepSettings
+from feedwatch.settings import (
+    CONTROL_QUEUE,
+    DEFAULT_CLOCK,
+    GRACE_DAYS,
+    ORDERED_CONTROL_QUEUE,
+    SweepSettings,
+)
 from feedwatch.sources.database import Database
 from feedwatch.sources.schemas import OUTBOX, TEXT, layout, require_columns
 from feedwatch.sources.senders import FolderSender, Sender
@@ -76,12 +82,16 @@ class Monitor:
         """The outbox rows of one sweep."""
         return self.outbox.read([clock_label(clock)])
 
+    def sends(self, clock: datetime) -> DataFrame:
+        """The stored result of every send of one sweep."""
+        return self._publisher(clock).send_log.read()
+
     def delivery_report(self, clock: datetime) -> DataFrame:
         """Per event of one sweep: its sends, the run that got it accepted, and the last answer."""
         return (
             self.events(clock)
             .select(*ALERT_KEY, c.EVENT)
-            .join(self._publisher(clock).send_log.read(), c.EVENT, "left")
+            .join(self.sends(clock), c.EVENT, "left")
             .groupBy(*ALERT_KEY, c.EVENT)
             .agg(
                 F.count("run").alias("attempts"),
@@ -121,6 +131,23 @@ def monitor_sweep(
     )
 
 
+def ordered_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    sender: Sender | None = None,
+    address: str = ORDERED_CONTROL_QUEUE,
+) -> DataFrame:
+    """Publish a sweep to an ordered queue, and return each event's group and deduplication id."""
+    output = output or new_folder(spark, "sweep")
+    route = Route(ORDERED_CONTROL_QUEUE, address, fifo=True)
+    monitor = Monitor(spark, output, sender or FolderSender(f"{output}/queues"), route)
+    monitor.sweep(parquet_tables(spark, data_dir), SweepSettings(clock))
+    accepted = monitor.sends(clock).where(is_accepted())
+    return accepted.select(c.EVENT, c.QUEUE, "group_id", "dedup_id", "send_order")
+
+
 def database_alerts(
     database: Database, settings: SweepSettings, consistent: bool = False
 ) -> DataFrame:
@@ -192,6 +219,15 @@ def overdue_open_batches(
     )
 
 
+def overdue_batch_alerts(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Raise one alert per open batch past its window end, judged by its own receipts alone."""
+    settings = SweepSettings(clock, overdue_only=True, grain="batch")
+    found = alerts.open_alerts(parquet_tables(spark, data_dir), settings)
+    return found.select(c.BATCH, c.FEED, "missing_count", "missing_files", "extract_dt", "message")
+
+
 def batch_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that each open batch lacks, including gaps that the per-feed alert hides."""
     tables = parquet_tables(spark, data_dir)

@@ -10,6 +10,7 @@ DEFAULT_CLOCK = datetime(2024, 6, 1)
 
 GRACE_DAYS = 65
 CONTROL_QUEUE = "control-events"
+ORDERED_CONTROL_QUEUE = "control-ordered.fifo"
 
 # Filled with feed key, missing count, missing names, extract date, script and application.
 OPEN_TEMPLATE = (

@@ -7,7 +7,7 @@ midway leaves the table as it was. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +51,11 @@ class StoredTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{_COMMIT}={number:010d}-{label}")
 
-    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, or only those under ``labels``. Later writes do not show."""
         return self.read_with_commit(labels).drop(_COMMIT)
 
-    def read_with_commit(self, labels: Sequence[str] | None = None) -> DataFrame:
+    def read_with_commit(self, labels: Collection[str] | None = None) -> DataFrame:
         """As ``read``, with a ``commit`` column that sorts in the order of writing."""
         schema = StructType([*self.schema, *layout(commit=TEXT)])
         paths = [

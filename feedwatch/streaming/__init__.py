@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-None of them uses a watermark to drop rows: a row counts however late it comes, and once however
-often. Results therefore do not depend on how the input was cut into micro-batches.
+Unless a job is given a horizon, no row is dropped for being late, and a row counts once however
+often it comes.
 """

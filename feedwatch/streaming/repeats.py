@@ -1,0 +1,23 @@
+"""Dropping the rows that a streaming source delivers again."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedwatch.functions.times import as_zoned
+
+
+def drop_redeliveries(
+    stream: DataFrame, key: str, time: str, horizon: timedelta | None = None
+) -> DataFrame:
+    """Pass the first row of each key, remembering the keys in the state store.
+
+    By default keys are kept for good. A ``horizon`` bounds the state with a watermark, at the price
+    of ignoring rows that lag further than that behind the newest ``time``.
+    """
+    if horizon is None:
+        return stream.dropDuplicates([key])
+    timed = stream.withColumn("event_time", as_zoned(F.col(time)))
+    watermarked = timed.withWatermark("event_time", f"{horizon.total_seconds()} seconds")
+    return watermarked.dropDuplicates([key, "event_time"]).drop("event_time")

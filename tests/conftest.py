@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+        ),
         # A zone with daylight saving exposes any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
