@@ -2,7 +2,8 @@ WITH reasons(batch_config_sk, reason) AS (
     SELECT batch_config_sk, 'check_off' FROM batch_config
     WHERE batch_config_excp_chk_ind IS DISTINCT FROM 'Y'
     UNION
-    SELECT batch_config_sk, 'never_ran' FROM batch_config ANTI JOIN batch_txn USING (batch_config_sk)
+    SELECT batch_config_sk, 'never_ran'
+    FROM batch_config ANTI JOIN batch_txn USING (batch_config_sk)
     UNION
     SELECT batch_config_sk, 'no_deadline' FROM {{latest_batch_rows}} WHERE sla IS NULL
     UNION

@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Streams and iterative jobs plan the same steps again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column operation makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

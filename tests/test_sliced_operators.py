@@ -22,7 +22,9 @@ from tests.comparing import assert_rows
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(
-    rows=st.lists(st.tuples(st.sampled_from([1, 2, None]), st.none() | st.integers(-9, 9)), min_size=8),
+    rows=st.lists(
+        st.tuples(st.sampled_from([1, 2, None]), st.none() | st.integers(-9, 9)), min_size=8
+    ),
     width=st.integers(1, 5),
     exclusive=st.booleans(),
 )
@@ -84,8 +86,9 @@ def plain_throttle(events):
 @pytest.mark.parametrize("periods_per_slice", [1, 2, 5, 24])
 def test_throttle_equals_a_walk_through_each_group(spark, periods_per_slice):
     draw = random.Random(periods_per_slice)
+    span = HOUR * 100
     events = [
-        event(f"{queue}-{count}-{key}", queue, count, CLOCK + tick * draw.randrange(HOUR * 100 // tick))
+        event(f"{queue}-{count}-{key}", queue, count, CLOCK + tick * draw.randrange(span // tick))
         for queue, tick in [(None, MICROSECOND), ("null", timedelta(minutes=1)), ("q", HOUR / 3)]
         for count in (1, 30, 100, 200, 400, 800, 3000)
         for key in range(count)
@@ -99,7 +102,7 @@ def test_windows_of_any_length_are_found_for_an_instant(spark):
     offsets = [sign * int(10 ** draw.uniform(0, 15)) for sign in (-1, 1) for _ in range(25)]
     times = [CLOCK + MICROSECOND * offset for offset in {*offsets, *range(-4, 5)}]
     spans = [sorted(draw.sample(times, 2)) for _ in range(150)] + [(datetime.min, datetime.max)]
-    spans += [(CLOCK + MICROSECOND * step, CLOCK + MICROSECOND * (step + 1)) for step in range(-3, 3)]
+    spans += [(CLOCK + MICROSECOND * n, CLOCK + MICROSECOND * (n + 1)) for n in range(-3, 3)]
     windows = [
         {c.BATCH: key, c.FEED: key % 3, c.WINDOW_BEGIN: begin, c.WINDOW_END: end}
         for key, (begin, end) in enumerate(spans)
