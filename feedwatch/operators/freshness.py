@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedwatch import columns as c
 from feedwatch.functions import rules
 from feedwatch.functions.times import instant, plus_hours, whole_periods
-from feedwatch.operators.ordered import key_slices, running
+from feedwatch.operators.ordered import running
 from feedwatch.settings import GRACE_DAYS
 
 
@@ -42,15 +42,9 @@ def latest_batches(batches: DataFrame, keep_ties: bool = False) -> DataFrame:
 
 def ranked_batches(batches: DataFrame) -> DataFrame:
     """Rank each feed's batch keys from the highest down; equal keys share a ``batch_rank``."""
-    descending = F.bitwise_not(c.BATCH)
     keys = batches.groupBy(c.FEED, c.BATCH).agg(F.count("*").alias("rows"))
-    counted = running(
-        keys,
-        [c.FEED],
-        [descending],
-        key_slices(descending),
-        rows_so_far=(F.sum, F.col("rows")),
-    )
+    highest_first = [F.desc_nulls_first(c.BATCH)]
+    counted = running(keys, [c.FEED], highest_first, rows_so_far=(F.sum, F.col("rows")))
     ranks = counted.select(
         F.col(c.FEED).alias("ranked_feed"),
         F.col(c.BATCH).alias("ranked_key"),

@@ -1,8 +1,9 @@
-"""Running aggregates that do not put a whole group into one task.
+"""Running aggregates and exact ranks that do not put a whole group into one task.
 
-A window partitioned by feed sends all rows of the busiest feed to a single task. Here a group is
-cut into slices along its order. Each slice is summarised in one row, a window over those summaries
-tells every slice what came before it, and the real window then runs per slice.
+A window partitioned by feed sends all rows of the busiest feed to a single task. Here the rows are
+first cut into slices of about equal size by range partitioning on group and order, which holds
+however the rows bunch up. Each slice of a group is summarised in one row, a window over those few
+summaries tells it what came before, and the real window then runs per slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,47 +11,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwatch.functions.times import HOUR, period_number
+from feedwatch.operators.joins import skew_join
+from feedwatch.sources.workspace import materialize
 
 Fold = Callable[[str], Column]
+Rank = Callable[[Column], Column]
 
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
 
 
-def hour_slices(time: str) -> Column:
-    """Slices for rows ordered by a time: a group has as many as its history has hours."""
-    return period_number(F.col(time), HOUR)
-
-
-def key_slices(key: Column) -> Column:
-    """Slices for rows ordered by a sequence key: each holds at most 65,536 different keys."""
-    return F.shiftright(key, 16)
-
-
 def running(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
-    slices: Column,
     *,
     exclusive: bool = False,
     **totals: tuple[Fold, Column],
 ) -> DataFrame:
     """Add running aggregates over each group, from its first row up to the current one.
 
-    ``rows`` is read twice; materialize it first if it is costly.
-
     Args:
         rows: The input; all of its rows and columns are kept.
         group: Grouping columns. Nulls form groups of their own.
-        order: Ascending sort order within a group.
-        slices: A value that never decreases along that order.
+        order: Sort order within a group. Rows that tie come in any order.
         exclusive: Stop before the current row; the first row of a group then gets nulls.
         **totals: For each new column, ``F.sum``, ``F.min`` or ``F.max`` and the value to fold.
     """
-    sliced = rows.withColumns({_SLICE: slices, **{name: t[1] for name, t in totals.items()}})
+    values = {name: value for name, (_, value) in totals.items()}
     folds = {name: fold(name) for name, (fold, _) in totals.items()}
+    sliced = _in_slices(rows, [*group, *order]).withColumns(values)
 
     earlier_slices = (
         Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -76,3 +66,35 @@ def running(
         .where(_IS_ROW)
         .drop(_IS_ROW, _SLICE)
     )
+
+
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number the slices. The hash lets even a long run of ties be cut.
+
+    The cuts come from a sample, so they are written down to keep all readers in agreement.
+    """
+    ranges = rows.repartitionByRange(*order, F.hash(*rows.columns))
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
+def nearest_rank(numerator: int, denominator: int) -> Rank:
+    """The rank ``ceil(n * numerator / denominator)`` among ``n`` values, in integer arithmetic."""
+    return lambda n: F.call_function("div", n * numerator + (denominator - 1), F.lit(denominator))
+
+
+def order_statistics(rows: DataFrame, group: Sequence[str], value: str, **ranks: Rank) -> DataFrame:
+    """For each group, its non-null values at the given ranks, and their number as ``value_count``.
+
+    A rank is a function of that number and counts from 1. ``rows`` is read more than once. Nulls in
+    ``group`` form groups of their own.
+    """
+    values = rows.where(F.isnotnull(value)).select(F.struct(*group).alias("key"), value)
+    sizes = values.groupBy("key").agg(F.count("*").alias("value_count"))
+    distinct_values = values.groupBy("key", value).count()
+    counted = running(distinct_values, ["key"], [value], up_to_here=(F.sum, F.col("count")))
+    picks = [
+        F.min(F.when(F.col("up_to_here") >= rank(F.col("value_count")), F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    found = skew_join(counted, sizes, "key").groupBy("key", "value_count").agg(*picks)
+    return found.select("key.*", "value_count", *ranks)

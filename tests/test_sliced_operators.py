@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwatch import columns as c
 from feedwatch.operators import timeline
-from feedwatch.operators.ordered import running
-from feedwatch.operators.quantiles import nearest_rank, order_statistics
+from feedwatch.operators.ordered import nearest_rank, order_statistics, running
 from feedwatch.operators.throttle import throttle
 from tests.building import CLOCK, HOUR, MICROSECOND, event, frame
 from tests.comparing import assert_rows
@@ -25,10 +24,9 @@ from tests.comparing import assert_rows
     rows=st.lists(
         st.tuples(st.sampled_from([1, 2, None]), st.none() | st.integers(-9, 9)), min_size=8
     ),
-    width=st.integers(1, 5),
     exclusive=st.booleans(),
 )
-def test_running_aggregates_equal_a_plain_window(spark, rows, width, exclusive):
+def test_running_aggregates_equal_a_plain_window(spark, rows, exclusive):
     numbered = [(place, *row) for place, row in enumerate(rows)]
     data = spark.createDataFrame(numbered, "place long, lane long, value long")
     folds = {"total": F.sum, "least": F.min, "most": F.max}
@@ -38,7 +36,6 @@ def test_running_aggregates_equal_a_plain_window(spark, rows, width, exclusive):
         data,
         ["lane"],
         ["place"],
-        F.floor(F.col("place") / width),
         exclusive=exclusive,
         **{name: (fold, F.col("value")) for name, fold in folds.items()},
     )
@@ -46,6 +43,13 @@ def test_running_aggregates_equal_a_plain_window(spark, rows, width, exclusive):
     assert_rows(sliced, plain.collect())
 
 
+def test_one_group_of_ties_is_cut_into_even_slices(spark):
+    rows = spark.range(9000).withColumns({"lane": F.lit(1), "time": F.lit(0)})
+    numbered = running(rows, ["lane"], ["time"], place=(F.sum, F.lit(1)))
+    assert_rows(numbered.select("place"), [(place,) for place in range(1, 9001)])
+    assert max(spark.read.parquet(path).count() for path in numbered.inputFiles()) < 4500
+
+
 def test_order_statistics_equal_those_of_a_sorted_list(spark):
     draw = random.Random(0)
     groups = {
