@@ -17,7 +17,7 @@ from feedwatch.plans.monitor import SWEEP_COLUMNS, Monitor
 from feedwatch.session import build_session
 from feedwatch.settings import CONTROL_QUEUE, GRACE_DAYS, SweepSettings
 from feedwatch.sources.database import Database
-from feedwatch.sources.senders import FolderSender, RetryingSender, SqsSender
+from feedwatch.sources.senders import RetryingSender, SqsSender, folder_queues
 from feedwatch.sources.tables import Tables, catalog_tables, parquet_tables
 
 
@@ -40,7 +40,7 @@ def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
         route, sender = Route(arguments.queue, url, url.endswith(".fifo")), _sqs_sender()
     else:
         route = Route(arguments.queue, arguments.queue)
-        sender = FolderSender(f"{arguments.output}/queues")
+        sender = folder_queues(spark, arguments.output)
     print(f"sweeping at {settings.clock.isoformat()}; pass that as --clock to resume this sweep")
     monitor = Monitor(spark, arguments.output, sender, route)
     print(f"{monitor.sweep(_source(spark, arguments), settings).count()} event(s) published")

@@ -22,7 +22,7 @@ from feedwatch.settings import (
 )
 from feedwatch.sources.database import Database
 from feedwatch.sources.schemas import OUTBOX, TEXT, layout, require_columns
-from feedwatch.sources.senders import FolderSender, Sender
+from feedwatch.sources.senders import Sender, folder_queues
 from feedwatch.sources.stored import StoredTable
 from feedwatch.sources.tables import Tables, parquet_tables
 from feedwatch.sources.workspace import new_folder
@@ -117,7 +117,7 @@ def monitor_sweep(
     Without a ``sender`` the bodies are delivered to the folder ``<output>/queues``.
     """
     output = output or new_folder(spark, "sweep")
-    monitor = Monitor(spark, output, sender or FolderSender(f"{output}/queues"))
+    monitor = Monitor(spark, output, sender or folder_queues(spark, output))
     published = monitor.sweep(parquet_tables(spark, data_dir), SweepSettings(clock, grace_days))
     return published.withColumn("event", envelope.read_body(F.col("body"))).select(
         *ALERT_KEY,
@@ -142,7 +142,7 @@ def ordered_sweep(
     """Publish a sweep to an ordered queue, and return each event's group and deduplication id."""
     output = output or new_folder(spark, "sweep")
     route = Route(ORDERED_CONTROL_QUEUE, address, fifo=True)
-    monitor = Monitor(spark, output, sender or FolderSender(f"{output}/queues"), route)
+    monitor = Monitor(spark, output, sender or folder_queues(spark, output), route)
     monitor.sweep(parquet_tables(spark, data_dir), SweepSettings(clock))
     accepted = monitor.sends(clock).where(is_accepted())
     return accepted.select(c.EVENT, c.QUEUE, "group_id", "dedup_id", "send_order")

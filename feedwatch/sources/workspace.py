@@ -58,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, such as ``hdfs://host/path``."""
+    file_system, location = _locate(spark, path)
+    return str(file_system.makeQualified(location))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second try, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     return session
