@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -14,9 +15,11 @@ from pyspark.sql import SparkSession
 from feedwatch.operators.publishing import DeliveryError, Route
 from feedwatch.plans.catalog import Job, jobs
 from feedwatch.plans.monitor import SWEEP_COLUMNS, Monitor
+from feedwatch.plans.storage import ReceiptArchive, load_exports
 from feedwatch.session import build_session
 from feedwatch.settings import CONTROL_QUEUE, GRACE_DAYS, SweepSettings
 from feedwatch.sources.database import Database
+from feedwatch.sources.schemas import RECEIPTS, conform
 from feedwatch.sources.senders import RetryingSender, SqsSender, folder_queues
 from feedwatch.sources.tables import Tables, catalog_tables, parquet_tables
 
@@ -24,6 +27,8 @@ from feedwatch.sources.tables import Tables, catalog_tables, parquet_tables
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a send was not accepted."""
     arguments = _parser().parse_args(argv)
+    if arguments.verbose:
+        logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s: %(message)s")
     try:
         arguments.command(spark or build_session(arguments.master), arguments)
     except DeliveryError as error:
@@ -55,6 +60,18 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     return database.snapshot(SWEEP_COLUMNS) if arguments.snapshot else database.copy(SWEEP_COLUMNS)
 
 
+def _load_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the CSV exports INPUT/<table> of the four metadata tables into typed tables."""
+    profile = load_exports(spark, arguments.input, arguments.output)
+    profile.select("table_name", "row_count", "rejected_rows").distinct().show()
+
+
+def _load_receipts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the new receipts of the Parquet delivery INPUT to the archive kept by arrival day."""
+    delivery = conform(spark.read.parquet(arguments.input), RECEIPTS)
+    ReceiptArchive(spark, arguments.output).load(delivery)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     accepted = inspect.signature(arguments.job).parameters
     keywords = {name: value for name, value in vars(arguments).items() if name in accepted}
@@ -68,9 +85,25 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("feedwatch", description="Monitor recurring data feeds.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    parser.add_argument("--verbose", action="store_true", help="log every write to a stored table")
     commands = parser.add_subparsers(required=True)
+    _add_sweep(commands.add_parser("sweep", help="run both checks and publish every finding"))
+
+    for name, command in {"load-exports": _load_exports, "load-receipts": _load_receipts}.items():
+        load = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        load.set_defaults(command=command)
+        load.add_argument("--input", required=True)
+        load.add_argument("--output", required=True)
 
-    sweep = commands.add_parser("sweep", help="run both checks and publish every finding")
+    run = commands.add_parser("run", help="run one job")
+    by_name = run.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs().items():
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        _add_job(by_name.add_parser(name, help=summary, description=inspect.getdoc(job)), job)
+    return parser
+
+
+def _add_sweep(sweep: argparse.ArgumentParser) -> None:
     sweep.set_defaults(command=_sweep)
     source = sweep.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder of Parquet tables")
@@ -86,14 +119,6 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("--queue", default=CONTROL_QUEUE, help="default: %(default)s")
     sweep.add_argument("--sqs-url", help="send to this queue instead of OUTPUT/queues")
 
-    by_name = commands.add_parser("run", help="run one job").add_subparsers(
-        required=True, metavar="JOB"
-    )
-    for name, job in jobs().items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
-        _add_job(by_name.add_parser(name, help=summary, description=inspect.getdoc(job)), job)
-    return parser
-
 
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each keyword of the job as an option of the type that its default has."""

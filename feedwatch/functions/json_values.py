@@ -12,7 +12,18 @@ from feedwatch.functions.evaluation import let
 # The member of a sender's notice that says when the file's data was extracted.
 EXTRACT_MEMBER = "extracttimestamp"
 
-JSON_TYPES = ("object", "array", "string", "number", "boolean", "null")
+# How Spark's name for the type of a parsed value begins, and the JSON type that it stands for.
+_JSON_TYPE_OF = {
+    "OBJE": "object",
+    "ARRA": "array",
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+}
+JSON_TYPES = frozenset(_JSON_TYPE_OF.values())
 
 _SEAL = secrets.token_hex(8)
 
@@ -74,18 +85,21 @@ class JsonValue:
     @cached_property
     def type_name(self) -> Column:
         """One of ``JSON_TYPES``; null if the value is absent."""
-        return F.coalesce(*(F.when(self.has_type(name), name) for name in JSON_TYPES))
+        names = F.create_map(*(F.lit(text) for pair in _JSON_TYPE_OF.items() for text in pair))
+        return F.when(self.has_type("object"), "object").otherwise(names[self._spark_type])
 
     def has_type(self, name: str) -> Column:
         """Test for one of ``JSON_TYPES``, or for ``integer``: a number without a fraction."""
         if name == "object":
+            # Far cheaper than naming the type, which would describe every member.
             return F.isnotnull(F.try_variant_get(self.variant, "$", "struct<>"))
         if name == "integer":
             return (self.number % 1).eqNullSafe(0)
-        spark_type = F.schema_of_variant(self.variant)
-        if name == "number":
-            return F.substring_index(spark_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        return F.startswith(spark_type, F.lit("VOID" if name == "null" else name.upper()))
+        return self._spark_type.isin([key for key in _JSON_TYPE_OF if _JSON_TYPE_OF[key] == name])
+
+    @cached_property
+    def _spark_type(self) -> Column:
+        return F.substring(F.schema_of_variant(self.variant), 1, 4)
 
 
 def string_member(document: Column, name: str) -> Column:

@@ -43,9 +43,12 @@ def awaited_files(files: DataFrame, opened: DataFrame) -> DataFrame:
 
 
 def receipts_in(receipts: DataFrame, batches: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """The receipts that belong to one of ``batches``, with the named columns of that batch."""
+    """The receipts that belong to one of ``batches``, with the named columns of that batch.
+
+    This is the largest join of a sweep. It needs no shuffle if both tables are bucketed by batch.
+    """
     how = "inner" if details else "left_semi"
-    return skew_join(receipts, batches.select(c.BATCH, *details), c.BATCH, how)
+    return receipts.join(batches.select(c.BATCH, *details), c.BATCH, how)
 
 
 def with_feed(rows: DataFrame, feeds: DataFrame, details: Sequence[str]) -> DataFrame:
@@ -107,8 +110,8 @@ def batch_checklist(files: DataFrame, opened: DataFrame, receipts: DataFrame) ->
     awaited = opened.select(c.BATCH, c.FEED, c.EXTRACT_DATE).join(
         files.select(c.FEED, c.FILE, c.FILE_NAME), c.FEED
     )
-    arrived = receipts_in(receipts.select(*BATCH_FILE), opened).distinct()
-    return flag_received(awaited, arrived, BATCH_FILE)
+    arrived = skew_join(receipts.select(*BATCH_FILE), opened, c.BATCH, "left_semi")
+    return flag_received(awaited, arrived.distinct(), BATCH_FILE)
 
 
 def is_missing() -> Column:

@@ -18,6 +18,7 @@ def skew_join(
     finds it small. The keys must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else on
-    route = F.hash(F.lit(how), *keys)
+    # One bit is enough, and adds next to nothing to a compressed shuffle.
+    route = F.hash(F.lit(how), *keys) > 0
     routed = rows.withColumn(_ROUTE, route)
     return routed.join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
 
-# No job reads the wall clock by itself: a result depends only on the tables and the clock passed
-# in. The packaged jobs fall back to this instant; the command line passes the current time.
+# A finding depends only on the tables and the clock passed in, never on the wall clock. The
+# packaged jobs fall back to this instant; the command line passes the current time.
 DEFAULT_CLOCK = datetime(2024, 6, 1)
 
 GRACE_DAYS = 65

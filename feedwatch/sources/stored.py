@@ -5,6 +5,7 @@ has put its ``_SUCCESS`` marker there. Nothing is overwritten or removed, so a j
 midway leaves the table as it was. A table takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Collection, Sequence
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from feedwatch.sources.schemas import FLAG, TEXT, fitted, layout
 from feedwatch.sources.workspace import list_folder, path_exists
 
+logger = logging.getLogger(__name__)
+
 _COMMIT = "commit"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _COMMIT_FOLDER = re.compile(rf"{_COMMIT}=(\d+)-(.+)")
@@ -50,6 +53,7 @@ class StoredTable:
         writer = fitted(rows, self.schema).write.partitionBy(*self._partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{_COMMIT}={number:010d}-{label}")
+        logger.info("committed %s to %s", label, self.path)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, or only those under ``labels``. Later writes do not show."""
