@@ -1,9 +1,9 @@
 """Running aggregates and exact ranks that do not put a whole group into one task.
 
 A window partitioned by feed sends all rows of the busiest feed to a single task. Here the rows are
-first cut into slices of about equal size by range partitioning on group and order, which holds
-however the rows bunch up. Each slice of a group is summarised in one row, a window over those few
-summaries tells it what came before, and the real window then runs per slice.
+first sorted by group and order across all tasks, and cut into slices of a bounded size, however
+they bunch up. Each slice of a group is summarised in one row, a window over those few summaries
+tells it what came before, and the real window then runs per slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,6 +27,7 @@ def running(
     order: Sequence[Column | str],
     *,
     exclusive: bool = False,
+    slice_rows: int = 20_000,
     **totals: tuple[Fold, Column],
 ) -> DataFrame:
     """Add running aggregates over each group, from its first row up to the current one.
@@ -36,11 +37,12 @@ def running(
         group: Grouping columns. Nulls form groups of their own.
         order: Sort order within a group. Rows that tie come in any order.
         exclusive: Stop before the current row; the first row of a group then gets nulls.
+        slice_rows: The most rows that a slice may have.
         **totals: For each new column, ``F.sum``, ``F.min`` or ``F.max`` and the value to fold.
     """
     values = {name: value for name, (_, value) in totals.items()}
     folds = {name: fold(name) for name, (fold, _) in totals.items()}
-    sliced = _in_slices(rows, [*group, *order]).withColumns(values)
+    sliced = _in_slices(rows, [*group, *order], slice_rows).withColumns(values)
 
     earlier_slices = (
         Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,13 +70,14 @@ def running(
     )
 
 
-def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the slices. The hash lets even a long run of ties be cut.
+def _in_slices(rows: DataFrame, order: Sequence[Column | str], slice_rows: int) -> DataFrame:
+    """Sort across all tasks and number the slices. The hash lets even a long run of ties be cut.
 
-    The cuts come from a sample, so they are written down to keep all readers in agreement.
+    The ranges come from a sample, so the result is stored: all readers must see the same slices.
     """
-    ranges = rows.repartitionByRange(*order, F.hash(*rows.columns))
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    number = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
+    ordered = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(_SLICE, number), "slices")
 
 
 def nearest_rank(numerator: int, denominator: int) -> Rank:

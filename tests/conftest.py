@@ -19,10 +19,11 @@ def spark(tmp_path_factory):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
-        # Thousands of tiny queries end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-        ),
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn400m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Every sort and aggregate of a few rows would otherwise take a page of many megabytes.
+        "spark.buffer.pageSize": "1m",
         # A zone with daylight saving exposes any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -25,8 +25,9 @@ from tests.comparing import assert_rows
         st.tuples(st.sampled_from([1, 2, None]), st.none() | st.integers(-9, 9)), min_size=8
     ),
     exclusive=st.booleans(),
+    slice_rows=st.integers(1, 5),
 )
-def test_running_aggregates_equal_a_plain_window(spark, rows, exclusive):
+def test_running_aggregates_equal_a_plain_window(spark, rows, exclusive, slice_rows):
     numbered = [(place, *row) for place, row in enumerate(rows)]
     data = spark.createDataFrame(numbered, "place long, lane long, value long")
     folds = {"total": F.sum, "least": F.min, "most": F.max}
@@ -37,6 +38,7 @@ def test_running_aggregates_equal_a_plain_window(spark, rows, exclusive):
         ["lane"],
         ["place"],
         exclusive=exclusive,
+        slice_rows=slice_rows,
         **{name: (fold, F.col("value")) for name, fold in folds.items()},
     )
     plain = data.withColumns({name: fold("value").over(whole) for name, fold in folds.items()})
