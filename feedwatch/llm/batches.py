@@ -5,11 +5,25 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.llm.documents import whole_text
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless the user has chosen one.
+
+    A task holds a batch and its result several times over, outside the heap, and at Spark's 64 MB
+    that is more than a small executor has to spare.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def over_texts(
     compute: Callable[..., pa.Array],
@@ -23,6 +37,7 @@ def over_texts(
     It gets rows of about ``slice_bytes`` of text at a time, and after the texts the columns
     ``beside`` them. A longer row is never cut.
     """
+    use_small_batches(SparkSession.active())
     text_count = len(texts)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
@@ -52,16 +67,3 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, bounds, data = (wide := texts.cast(pa.large_binary())).buffers()
     bounds = np.frombuffer(bounds, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of the texts, and for each occurrence the index of its word and its text.
-
-    Words repeat so much that work done once per distinct word is a fraction of the whole.
-    """
-    split = pc.ascii_split_whitespace(texts)
-    words = pc.list_flatten(split)
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(split))
-    is_word = pc.binary_length(words).to_numpy() > 0
-    coded = pc.dictionary_encode(words if is_word.all() else words.filter(is_word))
-    return coded.dictionary, coded.indices.to_numpy(), owners[is_word]

@@ -16,14 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm.batches import coded_words, over_texts, slices
+from feedwatch.llm.batches import BATCH_BYTES, over_texts, slices, use_small_batches
 from feedwatch.llm.documents import whole_text
 from feedwatch.llm.segmentations import lattices, piece_trie
 from feedwatch.llm.steps import stored
+from feedwatch.llm.words import WordMemo, coded_words, per_worker
 
 UNDETERMINED = "und"
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 2 * BATCH_BYTES
 _LARGEST_MODEL_BYTES = 1 << 30
 
 
@@ -45,10 +46,10 @@ class LanguageModel:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         names, log_priors = [*self.languages, UNDETERMINED], self.log_priors
-        shared = spark.sparkContext.broadcast((self.trie, self.log_probs))
+        scorer = per_worker(spark, TextScorer, self.trie, self.log_probs)
 
         def predicted(texts: pa.Array) -> pa.Array:
-            joint = log_likelihoods(texts, *shared.value) + log_priors
+            joint = scorer().log_likelihoods(texts) + log_priors
             chance = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
             best = pa.array(names).take(np.where(has_letter, joint.argmax(axis=1), len(names) - 1))
@@ -101,17 +102,31 @@ def keep_languages(
     return docs.where(prediction["lang"].isin(sorted(wanted)) & (prediction["score"] >= min_score))
 
 
-def log_likelihoods(texts: pa.Array, trie: pd.Series, log_probs: np.ndarray) -> np.ndarray:
-    """Per text and language, the logarithm of the text's likelihood."""
-    words, codes, owners = coded_words(pc.utf8_lower(texts))
-    by_word = np.empty((log_probs.shape[1], len(words)), log_probs.dtype)
-    for part, lattice in lattices(words, trie, width=len(by_word)):
-        by_word[:, part] = lattice.log_likelihoods(log_probs).T
-    return np.column_stack([np.bincount(owners, row[codes], len(texts)) for row in by_word])
+class TextScorer:
+    """Weighs texts in every language, running the forward algorithm once per distinct word."""
+
+    def __init__(self, trie: pd.Series, log_probs: np.ndarray) -> None:
+        self._trie = trie
+        self._log_probs = log_probs
+        self._width = log_probs.shape[1]
+        self._memo = WordMemo()
+
+    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """Per text and language, the logarithm of the text's likelihood."""
+        words, codes, owners = coded_words(pc.utf8_lower(texts))
+        sums = self._memo.values(words, self._weighed).flatten().to_numpy().reshape(-1, self._width)
+        return np.column_stack([np.bincount(owners, own[codes], len(texts)) for own in sums.T])
+
+    def _weighed(self, words: pa.Array) -> pa.Array:
+        sums = np.empty((len(words), self._width), self._log_probs.dtype)
+        for part, lattice in lattices(words, self._trie, self._width):
+            sums[part] = lattice.log_likelihoods(self._log_probs)
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), self._width)
 
 
 def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
     """The ``count`` of every ``word`` in each ``language``, which is given by its number."""
+    use_small_batches(labelled.sparkSession)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

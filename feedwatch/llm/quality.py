@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm.batches import over_texts, slices
+from feedwatch.llm.batches import over_texts, slices, use_small_batches
 from feedwatch.llm.documents import whole_text
 from feedwatch.llm.ngrams import ngram_indicators
 from feedwatch.llm.steps import stored
@@ -116,6 +116,7 @@ def log_count_ratios(rows: DataFrame, feature_bits: int) -> np.ndarray:
 
     A feature that no row has says nothing, and gets 0.
     """
+    use_small_batches(rows.sparkSession)
     size = 1 << feature_bits
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

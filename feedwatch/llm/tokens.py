@@ -1,20 +1,20 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
-from functools import cached_property
-from itertools import batched, chain
+import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from feedwatch.llm.batches import coded_words, offsets, over_texts
+from feedwatch.llm.batches import BATCH_BYTES, over_texts
+from feedwatch.llm.words import WordMemo, coded_words, per_worker
 
 ID_BYTES = 4
-_TEXTS_PER_CALL = 4_096
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ~ "
 
 
 def token_ids(
@@ -26,35 +26,49 @@ def token_ids(
     white space and never looks across it: each distinct word of a batch is then encoded only once,
     which gives the same ids several times faster.
     """
-    encoder = _Encoder(spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8")))
-    if by_word:
-        return over_texts(encoder.encode_words, "binary", text, slice_bytes=32 << 20)
-    return over_texts(encoder.encode, "binary", text)
+    encoder = per_worker(spark, _Encoder, Path(tokenizer_file).read_text("utf-8"))
+    if not by_word:
+        return over_texts(lambda texts: encoder().encode(texts), "binary", text)
+    return over_texts(
+        lambda texts: encoder().encode_by_word(texts), "binary", text, slice_bytes=2 * BATCH_BYTES
+    )
 
 
 class _Encoder:
-    def __init__(self, definition: Broadcast) -> None:
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, definition: str) -> None:
+        # Spark already runs one worker on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._separator = self._ids(_SEPARATOR)
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            bounds = (offsets(list(map(len, ids))) * ID_BYTES).astype(np.int32)
-            buffers = map(pa.py_buffer, [bounds, np.fromiter(chain.from_iterable(ids), "<u4")])
-            parts.append(pa.Array.from_buffers(pa.binary(), len(ids), [None, *buffers]))
-        return pa.concat_arrays(parts)
-
-    def encode_words(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def encode_by_word(self, texts: pa.Array) -> pa.Array:
         words, codes, owners = coded_words(texts)
+        ids = self._memo.values(words, self._encode_words).take(codes)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.int32))
-        per_text = pa.ListArray.from_arrays(bounds.astype(np.int32), self.encode(words).take(codes))
-        return pc.binary_join(per_text, b"")
+        return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        starts = range(0, len(words) + 1, _WORDS_PER_CALL)
+        return pa.concat_arrays([self._at_once(words[at : at + _WORDS_PER_CALL]) for at in starts])
+
+    def _at_once(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text with a separator after each, unless its id is in a word too."""
+        if len(self._separator) != 1:
+            return self.encode(words)
+        ids = self._ids(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""]))
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) != len(words):
+            return self.encode(words)
+        bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * ID_BYTES
+        buffers = map(pa.py_buffer, [bounds, np.delete(ids, ends)])
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
