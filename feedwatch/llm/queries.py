@@ -8,6 +8,7 @@ from feedwatch.llm.documents import fold, read_table, vocabulary_path
 from feedwatch.llm.embedding_dedup import embedding_components
 from feedwatch.llm.language import LanguageModel, fit_languages
 from feedwatch.llm.license_scan import scan_licenses
+from feedwatch.llm.line_dedup import dedup_lines
 from feedwatch.llm.segmentations import read_pieces
 
 MIX = {"weights": (5, 2, 1), "share": 1.5, "max_repeats": 2}
@@ -102,6 +103,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits, "component_id")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier line."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def _held_out() -> Column:
     return fold().eqNullSafe(0).alias("held_out")
 

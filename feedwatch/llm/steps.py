@@ -27,6 +27,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, ahead of work that is heavy for their size.
+
+    Left to itself, Spark merges partitions by their bytes alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of settings as part of the plan, so that no Python worker has to produce it."""
     fields = StructType.fromDDL(schema)
