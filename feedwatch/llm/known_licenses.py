@@ -106,13 +106,13 @@ _UNVERSIONED = ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "U
 _NOTICE_OPENINGS = (
     ("", "This work is", "This file is", "This software is", "This project is", "Text is"),
     ("licensed", "released", "distributed", "published", "available"),
-    ("under", "under a", "under the", "under the terms of the"),
+    ("under", "under the", "under the terms of the"),
 )
 _NOTICE_ENDINGS = ("", "License", "International License")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Each built-in ``text`` with the SPDX identifier of its ``license``; some 20,000 short rows."""
+    """Each built-in ``text`` with the SPDX identifier of its ``license``; some 12,000 rows."""
     schema = "license string, text string"
     openings = ["SPDX-License-Identifier:", *map(" ".join, product(*_NOTICE_OPENINGS))]
     notices = (

@@ -19,6 +19,8 @@ _COPYRIGHT_LINE = (
     rf"(?:(\n){_SIGNS}all rights reserved{_SIGNS}$)?"
 )
 _LIST_MARK = r"(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)] "
+# Without spaces, "a GPL" would read as "AGPL".
+_ARTICLE = r"a(?<![a-z]a)(?![a-z])"
 _VERSION_MARK = r"v(?:ersion|\.)? ?(?=\d)|\.(?<=\d\.)0(?!\d)"
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
@@ -42,11 +44,12 @@ _SPELLINGS = {
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per row, its ``doc_id``, the ``digest`` of its canonical text, and its licence ``matches``.
 
-    The entire text is looked up, and so is each entire paragraph and line of it, since a notice
-    mostly stands within a document. A match has the ``scope`` (``text``, ``paragraph`` or ``line``),
-    the ``number`` of that part from 1, and the ``license``, and matches are sorted by these. A part
-    that several licences claim matches each. A null or blank text matches nothing. Repeated rows get
-    equal results, other columns are ignored, and an empty table gives no rows.
+    The entire text is looked up. Since a notice mostly stands within a document, a text that is no
+    licence itself matches by its entire paragraphs and lines. A match has the ``scope`` (``text``,
+    ``paragraph`` or ``line``), the ``number`` of that part from 1, and the ``license``, and matches
+    are sorted by these. A part that several licences claim matches each. A null or blank text
+    matches nothing. Repeated rows get equal results, other columns are ignored, and an empty table
+    gives no rows.
 
     Args:
         docs: Rows with a ``doc_id`` and a ``text``.
@@ -56,7 +59,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     wording = _joined(_bare_lines("text"))
     digests = known.where(wording != "").select(_digest(wording).alias("digest"), "license")
 
-    bare = with_computed(docs.select(document_key().alias("key"), "text"), "text", _bare_lines("text"))
+    texts = docs.select(document_key().alias("key"), "text")
+    bare = with_computed(texts, "text", _bare_lines("text"))
     parts = bare.withColumn("whole", _joined(F.col("text"))).select("key", F.inline(_parts()))
     parts = with_computed(parts, "digest", _digest(F.col("part"))).drop("part")
     is_whole, is_known = F.col("scope") == "text", F.isnotnull("license")
@@ -70,8 +74,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
             F.sort_array(F.collect_set(match)).alias("matches"),
         )
     )
-    rows = skew_join(docs.select(document_key().alias("key")), found, "key")
-    return rows.select("key.doc_id", "digest", "matches")
+    rows = skew_join(texts, found, "key")
+    as_a_whole = F.filter("matches", lambda it: it.scope == "text")
+    matches = F.when(F.size(as_a_whole) > 0, as_a_whole).otherwise(F.col("matches"))
+    return rows.select("key.doc_id", "digest", matches.alias("matches"))
 
 
 def _bare_lines(text: Column | str) -> Column:
@@ -79,7 +85,7 @@ def _bare_lines(text: Column | str) -> Column:
     line_starts = rf"(?md)^{_SIGNS}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
     text = F.regexp_replace(F.lower(whole_text(text)), line_starts, "$1")
     text = F.replace(text, F.lit("&"), F.lit("and"))
-    return F.regexp_replace(text, rf"{_VERSION_MARK}|[^\p{{L}}\p{{N}}\n]", "")
+    return F.regexp_replace(text, rf"{_ARTICLE}|{_VERSION_MARK}|[^\p{{L}}\p{{N}}\n]", "")
 
 
 def _parts() -> Column:
