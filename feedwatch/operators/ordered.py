@@ -73,8 +73,10 @@ def running(
 def _in_slices(rows: DataFrame, order: Sequence[Column | str], slice_rows: int) -> DataFrame:
     """Sort across all tasks and number the slices. The hash lets even a long run of ties be cut.
 
-    The ranges come from a sample, so the result is stored: all readers must see the same slices.
+    The ranges come from a sample. So the input is stored, lest it be computed twice, and so is the
+    result, since all readers must see the same slices.
     """
+    rows = materialize(rows, "unsorted")
     number = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
     ordered = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
     return materialize(ordered.withColumn(_SLICE, number), "slices")

@@ -15,9 +15,12 @@ from feedwatch.functions.times import DAY, elapsed, time_text
 from feedwatch.operators import alerts, completeness, events, freshness
 from feedwatch.operators.alerts import ALERT_KEY
 from feedwatch.operators.completeness import BATCH_DETAILS, BATCH_FILE, FEED_FILE, RECEIVED
+from feedwatch.plans.monitor import open_batch_files
 from feedwatch.settings import DEFAULT_CLOCK, SweepSettings
 from feedwatch.sources.tables import Tables, parquet_tables
 
+_ENTRY_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # The completeness check.
 
 
@@ -82,19 +85,14 @@ def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each checklist row as its feed key and a JSON ``entry`` that does not repeat that key."""
-    entry = F.to_json(F.struct(c.FILE, RECEIVED))
-    return checklist(spark, data_dir).select(c.FEED, entry.alias("entry"))
-
+    """Each row of ``open_batch_files`` as its feed key and a JSON ``entry`` of all else in it."""
+    return _entries(spark, data_dir).select(c.FEED, F.to_json("entry", _ENTRY_FORMAT).alias("entry"))
 
-def checklist_by_feed(spark: SparkSession, data_dir: str, page_keys: int = 10_000) -> DataFrame:
-    """The checklist nested under its feeds as JSON arrays, by file key.
 
-    An array spans at most ``page_keys`` consecutive file keys, so that no row grows without bound.
-    """
-    page = F.floor(F.col(c.FILE) / page_keys).alias("page")
-    entries = F.to_json(F.sort_array(F.collect_list(F.struct(c.FILE, RECEIVED))))
-    return checklist(spark, data_dir).groupBy(c.FEED, page).agg(entries.alias("entries"))
+def checklist_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per feed, with all its checklist entries as a JSON array by file and batch key."""
+    entries = F.to_json(F.sort_array(F.collect_list("entry")), _ENTRY_FORMAT)
+    return _entries(spark, data_dir).groupBy(c.FEED).agg(entries.alias("entries"))
 
 
 def missing_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +235,12 @@ def _open_receipts(tables: Tables) -> DataFrame:
     return completeness.receipts_in(tables.receipts, _opened(tables))
 
 
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = open_batch_files(spark, data_dir)
+    others = [name for name in rows.columns if name not in BATCH_FILE]
+    return rows.select(c.FEED, F.struct(c.FILE, c.BATCH, *others).alias("entry"))
+
+
 def _open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.open_alerts(parquet_tables(spark, data_dir), SweepSettings())
 

@@ -1,5 +1,4 @@
-SELECT batch_config_sk, floor(batch_config_dtl_sk / 10000)::BIGINT AS page,
-       to_json(list(struct_pack(batch_config_dtl_sk, file_rcvd)
-                    ORDER BY batch_config_dtl_sk))::VARCHAR AS entries
-FROM {{checklist}}
+SELECT batch_config_sk,
+       to_json(list(entry ORDER BY batch_config_dtl_sk, batch_txn_sk))::VARCHAR AS entries
+FROM {{keyed_checklist_entries}}
 GROUP BY ALL

@@ -1,4 +1 @@
-SELECT batch_config_sk,
-       json_object('batch_config_dtl_sk', batch_config_dtl_sk, 'file_rcvd', file_rcvd)::VARCHAR
-           AS entry
-FROM {{checklist}}
+SELECT batch_config_sk, to_json(entry)::VARCHAR AS entry FROM {{keyed_checklist_entries}}

@@ -53,15 +53,3 @@ def parquet_tables(spark: SparkSession, folder: str) -> Tables:
 def catalog_tables(spark: SparkSession, namespace: str) -> Tables:
     """Tables registered in the session's catalog as ``<namespace>.<name>``."""
     return Tables(lambda name: spark.table(f"{namespace}.{name}"))
-
-
-def across_cores(table: DataFrame) -> DataFrame:
-    """Spread a table that has fewer splits than there are cores, ahead of costly work per row.
-
-    It is partitioned by its key, so dropping repeated rows afterwards takes no second shuffle. A
-    table with enough splits is left alone.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores, table.columns[0])

@@ -32,11 +32,14 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), DECLARED[name])
 
 
-def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
-    """Write every declared table into ``folder``; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, files: int = 1, **rows: Iterable[dict]) -> str:
+    """Deal every declared table over so many files in ``folder``; those not given are empty."""
     for name in DECLARED:
-        pq.write_table(arrow_table(name, rows.get(name, ())), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        table = list(rows.get(name, ()))
+        for part in range(files):
+            path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+            pq.write_table(arrow_table(name, table[part::files]), path)
     return str(folder)
 
 

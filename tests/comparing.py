@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from itertools import zip_longest
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -16,7 +17,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table as a view."""
     connection = duckdb.connect()
     for name in DECLARED:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        table = Path(data_dir, f"{name}.parquet")
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
     return connection
 
 
