@@ -88,17 +88,10 @@ class Monitor:
 
     def delivery_report(self, clock: datetime) -> DataFrame:
         """Per event of one sweep: its sends, the run that got it accepted, and the last answer."""
-        return (
-            self.events(clock)
-            .select(*ALERT_KEY, c.EVENT)
-            .join(self.sends(clock), c.EVENT, "left")
-            .groupBy(*ALERT_KEY, c.EVENT)
-            .agg(
-                F.count("run").alias("attempts"),
-                F.min(F.when(is_accepted(), F.col("run"))).alias("accepted_in_run"),
-                F.max_by("http_status", "run").alias("last_status"),
-            )
-        )
+        stored = self.events(clock).select(*ALERT_KEY, c.EVENT)
+        history = self._publisher(clock).history()
+        reported = stored.join(history, c.EVENT, "left").fillna(0, ["attempts"])
+        return reported.select(*ALERT_KEY, *history.columns)
 
     def _publisher(self, clock: datetime) -> Publisher:
         return Publisher(self._spark, f"{self._output}/sends/{clock_label(clock)}", self._sender)
