@@ -26,6 +26,7 @@ _JSON_TYPE_OF = {
 JSON_TYPES = frozenset(_JSON_TYPE_OF.values())
 
 _SEAL = secrets.token_hex(8)
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
 
 def parse_strict(text: Column) -> Column:
@@ -94,7 +95,10 @@ class JsonValue:
             # Far cheaper than naming the type, which would describe every member.
             return F.isnotnull(F.try_variant_get(self.variant, "$", "struct<>"))
         if name == "integer":
-            return (self.number % 1).eqNullSafe(0)
+            # As a double, a decimal with many digits would lose its fraction.
+            is_decimal = self._spark_type == "DECI"
+            has_fraction = is_decimal & ~F.schema_of_variant(self.variant).endswith(",0)")
+            return ((self.number % 1 == 0) & ~has_fraction).eqNullSafe(True)
         return self._spark_type.isin([key for key in _JSON_TYPE_OF if _JSON_TYPE_OF[key] == name])
 
     @cached_property
@@ -117,7 +121,10 @@ def member_text(document: Column, name: str) -> Column:
     def as_text(variant: Column) -> Column:
         value = JsonValue(variant)
         # A variant sorts members and trims decimals, so other values are cut from the text itself.
-        as_written = F.get_json_object(document, f"$['{name}']")
+        # Numbers are sealed into strings meanwhile, lest they pass through a double.
+        sealed = F.regexp_replace(document, _NEXT_NUMBER, f'$1"<{_SEAL}$2{_SEAL}>"')
+        cut = F.get_json_object(sealed, f"$['{name}']")
+        as_written = F.regexp_replace(cut, f'"?<{_SEAL}|{_SEAL}>"?', "")
         return F.coalesce(value.text, F.when(~value.has_type("null"), as_written))
 
     return let(JsonValue(parse_strict(document)).member(name).variant, as_text)

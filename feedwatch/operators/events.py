@@ -35,7 +35,7 @@ def alert_events(alerts: DataFrame, settings: SweepSettings) -> DataFrame:
 
 def control_messages(messages: DataFrame) -> DataFrame:
     """The messages aimed at the control service, without redeliveries."""
-    return messages.where(is_for_control()).dropDuplicates([c.MESSAGE])
+    return messages.where(is_for_control()).distinct()
 
 
 def with_sending_feed(messages: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def outbox_rows(
     )
 
 
-def broken_envelopes(outbox: DataFrame) -> DataFrame:
-    """The rows whose ``body`` is not a control event, unchanged, with the first ``reason``."""
+def with_envelope_fault(outbox: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why a ``body`` is not a control event; null if it is one."""
     document = JsonValue(F.col("document"))
     names = F.map_keys("members")
     expected = F.lit(list(envelope.MEMBERS))
@@ -100,15 +100,17 @@ def broken_envelopes(outbox: DataFrame) -> DataFrame:
         outbox.withColumn("document", parse_strict(F.col("body")))
         .withColumn("members", document.members)
         .transform(with_computed, "reason", reason)
-        .where(F.isnotnull("reason"))
         .drop("document", "members")
     )
 
 
-def typed_events(outbox: DataFrame) -> DataFrame:
-    """The 16 members of sound bodies as columns: unset ones null, the event time a timestamp."""
+def typed_events(checked: DataFrame) -> DataFrame:
+    """Turn each body without a ``reason`` into its 16 members; the other bodies stay as they are.
+
+    Unset members become null, and the event time a timestamp.
+    """
     members = {name: F.nullif(F.col("event")[name], F.lit(UNSET)) for name in envelope.MEMBERS}
     members["eventTimeStamp"] = parse_second_text(F.col("event.eventTimeStamp"))
-    return outbox.withColumn("event", envelope.read_body(F.col("body"))).select(
-        c.EVENT, *(value.alias(name) for name, value in members.items())
-    )
+    is_sound, body = F.isnull("reason"), F.col("body")
+    read = checked.withColumn("event", envelope.read_body(F.when(is_sound, body)))
+    return read.withColumns({**members, "body": F.when(~is_sound, body)}).drop("event")

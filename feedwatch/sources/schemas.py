@@ -105,6 +105,7 @@ MESSAGES = layout(
     event_msg=TEXT,
     sent_dttm=TIME,
 )
+BUNDLES = layout(message_id=LONG, batch_config_sk=LONG, schema_nm=TEXT, body=TEXT, sent_dttm=TIME)
 MESSAGE_SCHEMAS = layout(schema_nm=TEXT, schema_json=TEXT)
 OUTBOX = layout(event_id=TEXT, queue_name=TEXT, batch_config_sk=LONG, body=TEXT, crt_dttm=TIME)
 ROUTES = layout(queue_name=TEXT, address=TEXT, fifo=FLAG)
@@ -123,6 +124,8 @@ DECLARED = {
     "outbox_messages": OUTBOX,
     "queue_routes": ROUTES,
     "send_attempts": ATTEMPTS,
+    "bundle_messages": BUNDLES,
+    "bundle_schemas": MESSAGE_SCHEMAS,
 }
 METADATA_TABLES = ("batch_config", "batch_config_dtl", "batch_txn", "batch_txn_dtl")
 

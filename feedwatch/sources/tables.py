@@ -27,6 +27,8 @@ class Tables:
     batch_changes = _table("batch_txn_changes", "The batches' change log; rows may be repeated.")
     messages = _table("inbound_messages", "Reported exceptions; rows may be repeated.")
     message_schemas = _table("message_schemas", "One row per named JSON Schema.")
+    bundles = _table("bundle_messages", "Messages with nested bodies; rows may be repeated.")
+    bundle_schemas = _table("bundle_schemas", "One row per named JSON Schema of a nested body.")
     outbox = _table("outbox_messages", "Events handed to the publisher; rows may be repeated.")
     routes = _table("queue_routes", "One row per queue, with its address.")
     attempts = _table("send_attempts", "The log of sends; rows may be repeated.")

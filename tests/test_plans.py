@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedwatch import columns as c
@@ -85,8 +86,16 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_dir, plan_of, job):
 
 
 @pytest.mark.parametrize("job", [*JSON_JOBS, audits.receipt_window_audit])
-def test_json_is_parsed_once(spark, small_dir, plan_of, job):
-    assert plan_of(job(spark, small_dir)).count("parseJson") == 1
+def test_json_is_parsed_once(spark, small_dir, plan_of, monkeypatch, job):
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    result = job(spark, small_dir)
+    assert sum(plan_of(rows).count("parseJson") for rows in [*written, result]) == 1
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(as_if_large, plan_of):
