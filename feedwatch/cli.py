@@ -6,22 +6,26 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedwatch.operators.publishing import DeliveryError, Route
-from feedwatch.plans.catalog import Job, jobs
-from feedwatch.plans.monitor import SWEEP_COLUMNS, Monitor
+from feedwatch.plans.catalog import Job, jobs, run_jobs
+from feedwatch.plans.chain import load_merge_sweep
+from feedwatch.plans.monitor import Monitor, sweep_tables
 from feedwatch.plans.storage import ReceiptArchive, load_exports
 from feedwatch.session import build_session
 from feedwatch.settings import CONTROL_QUEUE, GRACE_DAYS, SweepSettings
 from feedwatch.sources.database import Database
-from feedwatch.sources.schemas import RECEIPTS, conform
+from feedwatch.sources.schemas import DECLARED, RECEIPTS, conform
 from feedwatch.sources.senders import RetryingSender, SqsSender, folder_queues
-from feedwatch.sources.tables import Tables, catalog_tables, parquet_tables
+from feedwatch.sources.stored import StoredTable
+from feedwatch.sources.tables import Source, Tables, catalog_tables, open_tables
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -48,16 +52,28 @@ def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
         sender = folder_queues(spark, arguments.output)
     print(f"sweeping at {settings.clock.isoformat()}; pass that as --clock to resume this sweep")
     monitor = Monitor(spark, arguments.output, sender, route)
-    print(f"{monitor.sweep(_source(spark, arguments), settings).count()} event(s) published")
+    tables = _source(spark, arguments, partial(sweep_tables, consistent=arguments.snapshot))
+    print(f"{monitor.sweep(tables, settings).count()} event(s) published")
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+def _source(
+    spark: SparkSession,
+    arguments: argparse.Namespace,
+    read_database: Callable[[Database], Tables] = Database.tables,
+) -> Tables:
+    """Each table from the source that ``--table`` names for it, or else from the first one given."""
+    given: dict[str, Source] = {}
     if arguments.input:
-        return parquet_tables(spark, arguments.input)
+        given["input"] = arguments.input
     if arguments.catalog:
-        return catalog_tables(spark, arguments.catalog)
-    database = Database(spark, arguments.jdbc, arguments.jdbc_schema)
-    return database.snapshot(SWEEP_COLUMNS) if arguments.snapshot else database.copy(SWEEP_COLUMNS)
+        given["catalog"] = catalog_tables(spark, arguments.catalog)
+    if arguments.jdbc:
+        given["jdbc"] = read_database(Database(spark, arguments.jdbc, arguments.jdbc_schema))
+    chosen = dict(choice.partition("=")[::2] for choice in arguments.table)
+    if not given or chosen.keys() - DECLARED.keys() or set(chosen.values()) - given.keys():
+        sys.exit("give --input, --catalog or --jdbc; --table must pair a table with one of those")
+    first = next(iter(given))
+    return open_tables(spark, {name: given[chosen.get(name, first)] for name in DECLARED})
 
 
 def _load_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -72,14 +88,38 @@ def _load_receipts(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ReceiptArchive(spark, arguments.output).load(delivery)
 
 
+def _chain(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the CSV exports INPUT/<table>, merge the Parquet CHANGES, sweep and publish."""
+    changes = spark.read.parquet(arguments.changes)
+    published = load_merge_sweep(spark, arguments.input, changes, arguments.output, arguments.clock)
+    print(f"{published.count()} event(s) published")
+
+
+def _list_expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the folders of a stored table that its last versions do not need; remove nothing."""
+    for folder in StoredTable(spark, arguments.path, StructType()).expired(arguments.versions):
+        print(folder)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    def present(result: DataFrame) -> None:
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(truncate=60)
+
     accepted = inspect.signature(arguments.job).parameters
     keywords = {name: value for name, value in vars(arguments).items() if name in accepted}
-    result = arguments.job(spark, arguments.input, **keywords)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=60)
+    try:
+        present(arguments.job(spark, _source(spark, arguments), **keywords))
+    except DeliveryError as error:
+        present(error.sends)
+        raise
+
+
+def _run_several(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run jobs with their defaults, and store each result under OUTPUT/<job>/result."""
+    run_jobs(spark, arguments.names, _source(spark, arguments), arguments.output, arguments.clock)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,11 +129,21 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     _add_sweep(commands.add_parser("sweep", help="run both checks and publish every finding"))
 
-    for name, command in {"load-exports": _load_exports, "load-receipts": _load_receipts}.items():
-        load = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        load.set_defaults(command=command)
-        load.add_argument("--input", required=True)
-        load.add_argument("--output", required=True)
+    def add(name: str, command: Callable, *required: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        for option in required:
+            added.add_argument(option, required=True)
+        return added
+
+    add("load-exports", _load_exports, "--input", "--output")
+    add("load-receipts", _load_receipts, "--input", "--output")
+    _add_clock(add("load-merge-sweep", _chain, "--input", "--changes", "--output"))
+    add("list-expired", _list_expired, "--path").add_argument("--versions", type=int, default=1)
+    several = add("run-several", _run_several, "--output")
+    several.add_argument("names", nargs="+", choices=jobs(), metavar="JOB")
+    _add_sources(several)
+    _add_clock(several)
 
     run = commands.add_parser("run", help="run one job")
     by_name = run.add_subparsers(required=True, metavar="JOB")
@@ -103,13 +153,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_sources(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input", help="folder of Parquet tables, or of stored ones")
+    parser.add_argument("--catalog", help="namespace of the session's catalog")
+    parser.add_argument("--jdbc", type=_json_file, help="JSON file of Spark's JDBC options")
+    parser.add_argument("--jdbc-schema", help="database schema that holds the tables")
+    parser.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        metavar="NAME=input|catalog|jdbc",
+        help="where one table is; the others are in the first of these sources that is given",
+    )
+
+
 def _add_sweep(sweep: argparse.ArgumentParser) -> None:
     sweep.set_defaults(command=_sweep)
-    source = sweep.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help="folder of Parquet tables")
-    source.add_argument("--catalog", help="namespace of the session's catalog")
-    source.add_argument("--jdbc", type=_json_file, help="JSON file of Spark's JDBC options")
-    sweep.add_argument("--jdbc-schema", help="database schema that holds the tables")
+    _add_sources(sweep)
     sweep.add_argument("--snapshot", action="store_true", help="read the database at one moment")
     sweep.add_argument("--output", required=True, help="folder for the outbox and the send logs")
     _add_clock(sweep)
@@ -123,7 +183,7 @@ def _add_sweep(sweep: argparse.ArgumentParser) -> None:
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each keyword of the job as an option of the type that its default has."""
     parser.set_defaults(command=_run, job=job)
-    parser.add_argument("--input", required=True, help="folder of Parquet tables")
+    _add_sources(parser)
     parser.add_argument("--save", help="write the result to this new folder instead of showing it")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
@@ -151,7 +211,8 @@ def _add_clock(parser: argparse.ArgumentParser) -> None:
 
 
 def _reader_like(default: Any) -> Callable[[str], Any]:
-    return {datetime: datetime.fromisoformat, dict: _json_file}.get(type(default), type(default))
+    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, dict: _json_file}
+    return readers.get(type(default), type(default))
 
 
 def _json_file(path: str) -> Any:

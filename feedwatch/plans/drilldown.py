@@ -17,210 +17,210 @@ from feedwatch.operators.alerts import ALERT_KEY
 from feedwatch.operators.completeness import BATCH_DETAILS, BATCH_FILE, FEED_FILE, RECEIVED
 from feedwatch.plans.monitor import open_batch_files
 from feedwatch.settings import DEFAULT_CLOCK, SweepSettings
-from feedwatch.sources.tables import Tables, parquet_tables
+from feedwatch.sources.tables import Source, Tables, open_tables
 
 _ENTRY_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # The completeness check.
 
 
-def open_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_batches(spark: SparkSession, source: Source) -> DataFrame:
     """The batches that are still collecting files."""
-    return _opened(parquet_tables(spark, data_dir))
+    return _opened(open_tables(spark, source))
 
 
-def awaited_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def awaited_files(spark: SparkSession, source: Source) -> DataFrame:
     """The expected files of the feeds that have an open batch."""
-    return _awaited(parquet_tables(spark, data_dir))
+    return _awaited(open_tables(spark, source))
 
 
-def awaited_files_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def awaited_files_with_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The awaited files with the name and targets of their feed, null if it is not configured."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return completeness.with_feed(_awaited(tables), tables.feeds, completeness.FEED_DETAILS)
 
 
-def open_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """The receipt rows that belong to an open batch."""
-    return _open_receipts(parquet_tables(spark, data_dir))
+    return _open_receipts(open_tables(spark, source))
 
 
-def receipt_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Each awaited file with the keys of every open receipt of it, or with null keys."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     matches = completeness.match_receipts(_awaited(tables), _open_receipts(tables))
     return matches.select(*FEED_FILE, c.RECEIPT, c.BATCH)
 
 
-def receipt_matches_with_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_matches_with_batch(spark: SparkSession, source: Source) -> DataFrame:
     """Each awaited file with the batch of every open receipt of it, or with a null batch."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     receipts = tables.receipts.select(*BATCH_FILE)
     arrived = completeness.receipts_in(receipts, _opened(tables), BATCH_DETAILS)
     matches = completeness.match_receipts(_awaited(tables), arrived)
     return matches.select(*FEED_FILE, c.BATCH, *BATCH_DETAILS)
 
 
-def receipt_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_match_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The receipt matches with the "no match" key in place of nulls, for tools that expect it."""
     filled = {key: rules.key_or_no_match(F.col(key)) for key in (c.RECEIPT, c.BATCH)}
-    return receipt_matches(spark, data_dir).withColumns(filled)
+    return receipt_matches(spark, source).withColumns(filled)
 
 
-def checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def checklist(spark: SparkSession, source: Source) -> DataFrame:
     """Each awaited file once, with whether it was received and for which extract date."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return completeness.feed_checklist(tables.files, _opened(tables), tables.receipts)
 
 
-def unreceived_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreceived_checklist(spark: SparkSession, source: Source) -> DataFrame:
     """The checklist rows that are not ticked off."""
-    return checklist(spark, data_dir).where(completeness.is_missing())
+    return checklist(spark, source).where(completeness.is_missing())
 
 
-def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_files(spark: SparkSession, source: Source) -> DataFrame:
     """The awaited files of which no open batch has a receipt."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return completeness.missing_files(tables.files, _opened(tables), tables.receipts)
 
 
-def checklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def checklist_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Each row of ``open_batch_files`` as its feed key and a JSON ``entry`` of all else in it."""
-    return _entries(spark, data_dir).select(c.FEED, F.to_json("entry", _ENTRY_FORMAT).alias("entry"))
+    return _entries(spark, source).select(c.FEED, F.to_json("entry", _ENTRY_FORMAT).alias("entry"))
 
 
-def checklist_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def checklist_by_feed(spark: SparkSession, source: Source) -> DataFrame:
     """One row per feed, with all its checklist entries as a JSON array by file and batch key."""
     entries = F.to_json(F.sort_array(F.collect_list("entry")), _ENTRY_FORMAT)
-    return _entries(spark, data_dir).groupBy(c.FEED).agg(entries.alias("entries"))
+    return _entries(spark, source).groupBy(c.FEED).agg(entries.alias("entries"))
 
 
-def missing_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_file_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many files each feed with an open batch still waits for; possibly none."""
-    return _open_alerts(spark, data_dir).select(c.FEED, "missing_count")
+    return _open_alerts(spark, source).select(c.FEED, "missing_count")
 
 
-def missing_file_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_file_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The names in each feed's list of missing files, with their positions from 0."""
     listed = F.posexplode("missing_names").alias("position", "file_name")
-    return _open_alerts(spark, data_dir).select(c.FEED, listed)
+    return _open_alerts(spark, source).select(c.FEED, listed)
 
 
-def missing_file_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_file_texts(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed's list of missing files as its alert shows it."""
-    return _open_alerts(spark, data_dir).select(c.FEED, "missing_files")
+    return _open_alerts(spark, source).select(c.FEED, "missing_files")
 
 
-def open_alert_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_alert_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """The extract date, name, application and script that each open alert speaks of."""
-    return _open_alerts(spark, data_dir).select(
+    return _open_alerts(spark, source).select(
         c.FEED, "extract_dt", c.FEED_NAME, c.TARGET_APP, c.TARGET_SCRIPT
     )
 
 
-def open_alert_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_alert_texts(spark: SparkSession, source: Source) -> DataFrame:
     """The wording of each open alert."""
-    return _open_alerts(spark, data_dir).select(c.FEED, "message")
+    return _open_alerts(spark, source).select(c.FEED, "message")
 
 
 # The freshness check.
 
 
-def monitored_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitored_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The feeds that the silence check watches."""
-    return freshness.monitored_feeds(parquet_tables(spark, data_dir).feeds)
+    return freshness.monitored_feeds(open_tables(spark, source).feeds)
 
 
-def batch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_windows(spark: SparkSession, source: Source) -> DataFrame:
     """The columns of each batch that the silence check reads, under plain names."""
     names = {c.EXTRACT_DATE: "extract_dt", c.WINDOW_END: "window_end", c.WAIT_HOURS: "wait_hours"}
-    batches = parquet_tables(spark, data_dir).batches
+    batches = open_tables(spark, source).batches
     return batches.select(c.BATCH, c.FEED, *names).withColumnsRenamed(names)
 
 
-def batch_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_deadlines(spark: SparkSession, source: Source) -> DataFrame:
     """The deadline of each batch."""
-    batches = parquet_tables(spark, data_dir).batches
+    batches = open_tables(spark, source).batches
     return batches.select(c.BATCH, c.FEED, rules.deadline().alias("sla"))
 
 
-def batch_deadline_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_deadline_texts(spark: SparkSession, source: Source) -> DataFrame:
     """The deadline of each batch as an alert would show it."""
     text = shown(time_text(F.col("sla")))
-    return batch_deadlines(spark, data_dir).select(c.BATCH, text.alias("sla_text"))
+    return batch_deadlines(spark, source).select(c.BATCH, text.alias("sla_text"))
 
 
 def stale_deadlines(
-    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The batches whose deadline is out of grace, whether or not they are their feed's latest."""
-    return batch_deadlines(spark, data_dir).where(rules.is_stale(F.col("sla"), clock))
+    return batch_deadlines(spark, source).where(rules.is_stale(F.col("sla"), clock))
 
 
-def batch_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Each batch's place in its feed, counting from the highest key."""
-    batches = parquet_tables(spark, data_dir).batches
+    batches = open_tables(spark, source).batches
     return freshness.ranked_batches(batches.select(c.BATCH, c.FEED))
 
 
-def latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed's latest batch; should a source repeat that key, all rows that have it."""
-    return freshness.latest_batches(parquet_tables(spark, data_dir).batches, keep_ties=True)
+    return freshness.latest_batches(open_tables(spark, source).batches, keep_ties=True)
 
 
-def monitored_latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitored_latest_batches(spark: SparkSession, source: Source) -> DataFrame:
     """The latest batch of each monitored feed."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     watched = freshness.monitored_latest(tables.feeds, freshness.latest_batches(tables.batches))
     return watched.select(c.FEED, c.FEED_NAME, c.BATCH, c.EXTRACT_DATE, "sla")
 
 
-def grace_margins(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def grace_margins(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each monitored feed's latest deadline beside the cutoff, and the days of grace left."""
     cutoff = rules.grace_cutoff(clock)
-    return monitored_latest_batches(spark, data_dir).select(
+    return monitored_latest_batches(spark, source).select(
         c.FEED, "sla", cutoff.alias("cutoff"), elapsed(cutoff, F.col("sla"), DAY).alias("days_left")
     )
 
 
 def delayed_alert_texts(
-    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The wording of each delayed alert."""
-    delayed = alerts.delayed_alerts(parquet_tables(spark, data_dir), SweepSettings(clock))
+    delayed = alerts.delayed_alerts(open_tables(spark, source), SweepSettings(clock))
     return delayed.select(c.FEED, "message")
 
 
 # From alerts to events.
 
 
-def all_alerts(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def all_alerts(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The open and the delayed alerts in one table."""
-    return _events(spark, data_dir, clock).select(*ALERT_KEY, "missing_count", "sla", "message")
+    return _events(spark, source, clock).select(*ALERT_KEY, "missing_count", "sla", "message")
 
 
-def event_ids(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def event_ids(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The id that each alert's event gets at this clock, for finding it in a queue's logs."""
-    return _events(spark, data_dir, clock).select(*ALERT_KEY, F.col("event.uuid").alias(c.EVENT))
+    return _events(spark, source, clock).select(*ALERT_KEY, F.col("event.uuid").alias(c.EVENT))
 
 
-def event_times(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def event_times(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The two times that each alert's event carries, as text."""
     times = "event.extractStartTimeStamp", "event.eventTimeStamp"
-    return _events(spark, data_dir, clock).select(*ALERT_KEY, *times)
+    return _events(spark, source, clock).select(*ALERT_KEY, *times)
 
 
-def event_members(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def event_members(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """One row per alert and ``member`` of its event, those left at their default included."""
     members = envelope.flat_members(F.col("event"))
-    flat = _events(spark, data_dir, clock).select(*ALERT_KEY, *members)
+    flat = _events(spark, source, clock).select(*ALERT_KEY, *members)
     return flat.unpivot(ALERT_KEY, None, "member", "value")
 
 
-def event_bodies(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def event_bodies(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The JSON text that would be sent for each alert."""
     body = envelope.event_body(F.col("event"))
-    return _events(spark, data_dir, clock).select(*ALERT_KEY, body.alias("body"))
+    return _events(spark, source, clock).select(*ALERT_KEY, body.alias("body"))
 
 
 def _opened(tables: Tables) -> DataFrame:
@@ -235,17 +235,17 @@ def _open_receipts(tables: Tables) -> DataFrame:
     return completeness.receipts_in(tables.receipts, _opened(tables))
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = open_batch_files(spark, data_dir)
+def _entries(spark: SparkSession, source: Source) -> DataFrame:
+    rows = open_batch_files(spark, source)
     others = [name for name in rows.columns if name not in BATCH_FILE]
     return rows.select(c.FEED, F.struct(c.FILE, c.BATCH, *others).alias("entry"))
 
 
-def _open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.open_alerts(parquet_tables(spark, data_dir), SweepSettings())
+def _open_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    return alerts.open_alerts(open_tables(spark, source), SweepSettings())
 
 
-def _events(spark: SparkSession, data_dir: str, clock: datetime) -> DataFrame:
+def _events(spark: SparkSession, source: Source, clock: datetime) -> DataFrame:
     settings = SweepSettings(clock)
-    found = alerts.all_alerts(parquet_tables(spark, data_dir), settings)
+    found = alerts.all_alerts(open_tables(spark, source), settings)
     return events.alert_events(found, settings)

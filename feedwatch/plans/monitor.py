@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwatch import columns as c
+from feedwatch.codes import BATCH_OPEN
 from feedwatch.functions import envelope
 from feedwatch.functions.rules import is_accepted
 from feedwatch.functions.times import clock_label
@@ -24,7 +25,7 @@ from feedwatch.sources.database import Database
 from feedwatch.sources.schemas import OUTBOX, TEXT, layout, require_columns
 from feedwatch.sources.senders import Sender, folder_queues
 from feedwatch.sources.stored import StoredTable
-from feedwatch.sources.tables import Tables, parquet_tables
+from feedwatch.sources.tables import Source, Tables, open_tables
 from feedwatch.sources.workspace import new_folder
 
 CONTROL_ROUTE = Route(CONTROL_QUEUE, address=CONTROL_QUEUE)
@@ -43,6 +44,14 @@ SWEEP_COLUMNS = {
     "batch_txn": [c.BATCH, c.FEED, c.STATUS, c.EXTRACT_DATE, c.WINDOW_END, c.WAIT_HOURS],
     "batch_txn_dtl": [c.BATCH, c.FEED, c.FILE],
 }
+# Of the two tables that grow, it needs the open and latest batches, and the open ones' receipts.
+_IS_OPEN = f"{{batch_txn_sts_sk}} = {BATCH_OPEN}"
+_OPEN_KEYS = "SELECT {batch_txn_sk} FROM {batch_txn} WHERE " + _IS_OPEN
+_LATEST_KEYS = "SELECT MAX({batch_txn_sk}) FROM {batch_txn} GROUP BY {batch_config_sk}"
+SWEEP_ROWS = {
+    "batch_txn": f"{{batch_txn_sk}} IN ({_OPEN_KEYS} UNION {_LATEST_KEYS})",
+    "batch_txn_dtl": f"{{batch_txn_sk}} IN ({_OPEN_KEYS})",
+}
 
 
 class Monitor:
@@ -99,7 +108,7 @@ class Monitor:
 
 def monitor_sweep(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
     grace_days: int = GRACE_DAYS,
@@ -111,7 +120,12 @@ def monitor_sweep(
     """
     output = output or new_folder(spark, "sweep")
     monitor = Monitor(spark, output, sender or folder_queues(spark, output))
-    published = monitor.sweep(parquet_tables(spark, data_dir), SweepSettings(clock, grace_days))
+    published = monitor.sweep(open_tables(spark, source), SweepSettings(clock, grace_days))
+    return with_main_members(published)
+
+
+def with_main_members(published: DataFrame) -> DataFrame:
+    """A sweep's outbox rows, with what tells their events apart read back from the bodies."""
     return published.withColumn("event", envelope.read_body(F.col("body"))).select(
         *ALERT_KEY,
         c.EVENT,
@@ -126,7 +140,7 @@ def monitor_sweep(
 
 def ordered_sweep(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
     sender: Sender | None = None,
@@ -136,93 +150,99 @@ def ordered_sweep(
     output = output or new_folder(spark, "sweep")
     route = Route(ORDERED_CONTROL_QUEUE, address, fifo=True)
     monitor = Monitor(spark, output, sender or folder_queues(spark, output), route)
-    monitor.sweep(parquet_tables(spark, data_dir), SweepSettings(clock))
+    monitor.sweep(open_tables(spark, source), SweepSettings(clock))
     accepted = monitor.sends(clock).where(is_accepted())
     return accepted.select(c.EVENT, c.QUEUE, "group_id", "dedup_id", "send_order")
 
 
-def database_alerts(
-    database: Database, settings: SweepSettings, consistent: bool = False
-) -> DataFrame:
-    """Run both checks on tables in a database, reading each of them once and in parallel.
+def sweep_tables(database: Database, consistent: bool = False) -> Tables:
+    """What a sweep needs of a database, each table read once and in parallel.
 
     If the database is being written to, ``consistent`` reads all four as of one moment.
     """
-    tables = database.snapshot(SWEEP_COLUMNS) if consistent else database.copy(SWEEP_COLUMNS)
-    return alerts.all_alerts(tables, settings)
+    if consistent:
+        return database.snapshot(SWEEP_COLUMNS, SWEEP_ROWS)
+    return Tables(lambda name: database.copy({name: SWEEP_COLUMNS[name]})[name])
+
+
+def database_alerts(
+    database: Database, settings: SweepSettings, consistent: bool = False
+) -> DataFrame:
+    """Run both checks on the ``sweep_tables`` of a database."""
+    return alerts.all_alerts(sweep_tables(database, consistent), settings)
 
 
-def open_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_batch_files(spark: SparkSession, source: Source) -> DataFrame:
     """For every feed with an open batch, list each expected file and whether it has arrived."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     opened = completeness.open_batches(tables.batches)
     return completeness.open_batch_files(tables.feeds, tables.files, opened, tables.receipts)
 
 
-def open_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_batch_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Raise one alert per feed with an open batch, naming the files that it still waits for."""
-    return alerts.open_alerts(parquet_tables(spark, data_dir), SweepSettings()).select(
+    return alerts.open_alerts(open_tables(spark, source), SweepSettings()).select(
         c.FEED, c.FEED_NAME, c.TARGET_APP, "missing_count", "missing_files", "extract_dt", "message"
     )
 
 
 def delayed_batches(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     clock: datetime = DEFAULT_CLOCK,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Find the monitored feeds whose latest deadline passed more than the grace period ago."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     delayed = freshness.delayed_feeds(tables.feeds, tables.batches, clock, grace_days)
     return delayed.select(c.FEED, *completeness.FEED_DETAILS, c.EMAIL_LIST, c.EXTRACT_DATE, "sla")
 
 
 def delayed_batch_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     clock: datetime = DEFAULT_CLOCK,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Raise one alert per silent feed, stating its last extract and when the next was due."""
-    found = alerts.delayed_alerts(parquet_tables(spark, data_dir), SweepSettings(clock, grace_days))
+    found = alerts.delayed_alerts(open_tables(spark, source), SweepSettings(clock, grace_days))
     return found.select(c.FEED, c.FEED_NAME, c.TARGET_APP, "extract_text", "sla_text", "message")
 
 
 def control_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     clock: datetime = DEFAULT_CLOCK,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Show the envelope of every alert as 16 columns, without publishing anything."""
     settings = SweepSettings(clock, grace_days)
-    found = alerts.all_alerts(parquet_tables(spark, data_dir), settings)
+    found = alerts.all_alerts(open_tables(spark, source), settings)
     built = events.alert_events(found, settings)
     return built.select(*ALERT_KEY, *envelope.flat_members(F.col("event")))
 
 
 def overdue_open_batches(
-    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """List the open batches past their window end, with how long ago and how many files lack."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return completeness.overdue_batches(
         tables.feeds, tables.files, tables.batches, tables.receipts, clock
     )
 
 
 def overdue_batch_alerts(
-    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Raise one alert per open batch past its window end, judged by its own receipts alone."""
     settings = SweepSettings(clock, overdue_only=True, grain="batch")
-    found = alerts.open_alerts(parquet_tables(spark, data_dir), settings)
+    found = alerts.open_alerts(open_tables(spark, source), settings)
     return found.select(c.BATCH, c.FEED, "missing_count", "missing_files", "extract_dt", "message")
 
 
-def batch_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_missing_files(spark: SparkSession, source: Source) -> DataFrame:
     """List the files that each open batch lacks, including gaps that the per-feed alert hides."""
-    tables = parquet_tables(spark, data_dir)
+    tables = open_tables(spark, source)
     opened = completeness.open_batches(tables.batches)
     return completeness.missing_files_by_batch(tables.files, opened, tables.receipts)

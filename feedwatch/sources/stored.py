@@ -8,7 +8,7 @@ midway leaves the table as it was. A table takes one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,20 +73,48 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths)
 
+    def expired(self, versions: int = 1) -> list[str]:
+        """The folders that no reader of the table after its last so many commits needs.
+
+        They are superseded, or left by stopped writes. An unfinished folder counts only once a
+        later write has finished, since until then it may still be written to.
+        """
+        if versions < 1:
+            raise ValueError("the current version must be kept")
+        finished = [match for match in self._folders() if self._is_finished(match[0])]
+        needed = set()
+        for stop in range(max(1, len(finished) - versions + 1), len(finished) + 1):
+            current = _newest_by_label(finished[:stop])
+            needed.update(map(current.get, _since_last_full(list(current)) or current))
+        newest = max(needed, default="")
+        names = (match[0] for match in self._folders())
+        return [f"{self.path}/{name}" for name in names if name < newest and name not in needed]
+
     def _folders(self) -> list[re.Match]:
         names = list_folder(self.spark, self.path)
         return [match for match in map(_COMMIT_FOLDER.fullmatch, names) if match]
 
     def _current_folders(self) -> dict[str, str]:
         """The newest finished folder of each label, oldest first."""
-        current: dict[str, str] = {}
-        for match in self._folders():
-            name, label = match[0], match[2]
-            if name in self._finished or path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                self._finished.add(name)
-                current.pop(label, None)
-                current[label] = name
-        return current
+        return _newest_by_label(match for match in self._folders() if self._is_finished(match[0]))
+
+    def _is_finished(self, name: str) -> bool:
+        if name not in self._finished and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            self._finished.add(name)
+        return name in self._finished
+
+
+def _newest_by_label(folders: Iterable[re.Match]) -> dict[str, str]:
+    current: dict[str, str] = {}
+    for match in folders:
+        current.pop(match[2], None)
+        current[match[2]] = match[0]
+    return current
+
+
+def _since_last_full(labels: list[str]) -> list[str]:
+    fulls = [place for place, label in enumerate(labels) if label.startswith("full-")]
+    return labels[fulls[-1] :] if fulls else []
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -134,7 +162,7 @@ class KeyedTable:
         if remove is not None:
             removals = remove.select(*self._keys, F.lit(True).alias("removed"))
             delta = delta.unionByName(removals, allowMissingColumns=True)
-        live = self._live_labels()
+        live = self.live_labels()
         if 0 < len(live) <= self._max_deltas:
             self._commits.append(delta, f"delta-{label}")
         else:
@@ -143,7 +171,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key. Later upserts do not show."""
-        live = self._live_labels()
+        live = self.live_labels()
         full = self._commits.read(live[:1]).drop("removed")
         if len(live) <= 1:
             return full
@@ -162,11 +190,9 @@ class KeyedTable:
         """The current rows whose key occurs in ``keys``."""
         return self._join_keys(self.read(), keys, "left_semi")
 
-    def _live_labels(self) -> list[str]:
+    def live_labels(self) -> list[str]:
         """The label of the last full copy, then those of the deltas after it."""
-        labels = self._commits.labels()
-        fulls = [place for place, label in enumerate(labels) if label.startswith("full-")]
-        return labels[fulls[-1] :] if fulls else []
+        return _since_last_full(self._commits.labels())
 
     def _overlay(self, full: DataFrame, delta: DataFrame) -> DataFrame:
         kept = self._join_keys(full, delta, "left_anti")

@@ -1,10 +1,19 @@
 """The set of input tables that a job works on, wherever they are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwatch.sources.schemas import DECLARED, conform
+from feedwatch.sources.schemas import DECLARED, conform, key_of
+from feedwatch.sources.stored import KeyedTable, StoredTable
+from feedwatch.sources.workspace import path_exists
+
+# Where below its output a merge or an archive, a load, and the batch stream keep their table.
+_STORED_AT = ("", "/clean", "/batches")
+
+
+class AbsentTable(LookupError):
+    """A job needs a table that its source does not have."""
 
 
 def _table(name: str, doc: str) -> property:
@@ -47,11 +56,41 @@ class Tables:
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
 
-def parquet_tables(spark: SparkSession, folder: str) -> Tables:
-    """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-    return Tables(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+type Source = str | Tables | Mapping[str, Source]
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a folder, tables that are open already, or each table from a source of its own.
+
+    In a folder, a table is ``<name>.parquet`` or else the current rows of what a load, a merge or a
+    stream has stored under ``<name>``.
+    """
+    if isinstance(source, Tables):
+        return source
+    if isinstance(source, Mapping):
+        return Tables(lambda name: open_tables(spark, _source_of(name, source))[name])
+    return Tables(lambda name: _from_folder(spark, source, name))
 
 
 def catalog_tables(spark: SparkSession, namespace: str) -> Tables:
     """Tables registered in the session's catalog as ``<namespace>.<name>``."""
     return Tables(lambda name: spark.table(f"{namespace}.{name}"))
+
+
+def _source_of(name: str, sources: Mapping[str, Source]) -> Source:
+    if name not in sources:
+        raise AbsentTable(f"no source is given for {name}")
+    return sources[name]
+
+
+def _from_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if path_exists(spark, f"{folder}/{name}.parquet"):
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+    for below in _STORED_AT:
+        path = f"{folder}/{name}{below}"
+        keyed = KeyedTable(spark, path, DECLARED[name], [key_of(name)])
+        if keyed.live_labels():
+            return keyed.read()
+        if (table := StoredTable(spark, path, DECLARED[name])).labels():
+            return table.read()
+    raise AbsentTable(f"{folder} holds neither {name}.parquet nor a stored table {name}")

@@ -12,7 +12,7 @@ from feedwatch.operators.joins import skew_join
 from feedwatch.plans import audits, messages, monitor, reports
 from feedwatch.plans.catalog import jobs
 from feedwatch.plans.sql import statement
-from feedwatch.sources.tables import catalog_tables, parquet_tables
+from feedwatch.sources.tables import catalog_tables, open_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 CHECKS = [
@@ -68,7 +68,7 @@ def test_a_sweep_reads_three_receipt_columns_once_and_pushes_its_filters(spark,
 
 def test_bucketed_receipts_meet_their_batches_without_a_shuffle(as_if_large, small_dir, plan_of):
     for name in ("batch_txn", "batch_txn_dtl"):
-        parquet_tables(as_if_large, small_dir)[name].write.bucketBy(4, c.BATCH).saveAsTable(name)
+        open_tables(as_if_large, small_dir)[name].write.bucketBy(4, c.BATCH).saveAsTable(name)
     tables = catalog_tables(as_if_large, "default")
     joined = receipts_in(tables.receipts, open_batches(tables.batches), [c.EXTRACT_DATE])
     assert "Exchange" not in plan_of(joined)
