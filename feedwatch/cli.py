@@ -61,7 +61,7 @@ def _source(
     arguments: argparse.Namespace,
     read_database: Callable[[Database], Tables] = Database.tables,
 ) -> Tables:
-    """Each table from the source that ``--table`` names for it, or else from the first one given."""
+    """Each table from the source that ``--table`` names for it, or else from the first given."""
     given: dict[str, Source] = {}
     if arguments.input:
         given["input"] = arguments.input

@@ -14,7 +14,7 @@ from feedwatch.functions.text import shown
 from feedwatch.functions.times import DAY, elapsed, time_text
 from feedwatch.operators import alerts, completeness, events, freshness
 from feedwatch.operators.alerts import ALERT_KEY
-from feedwatch.operators.completeness import BATCH_DETAILS, BATCH_FILE, FEED_FILE, RECEIVED
+from feedwatch.operators.completeness import BATCH_DETAILS, BATCH_FILE, FEED_FILE
 from feedwatch.plans.monitor import open_batch_files
 from feedwatch.settings import DEFAULT_CLOCK, SweepSettings
 from feedwatch.sources.tables import Source, Tables, open_tables
@@ -175,7 +175,9 @@ def monitored_latest_batches(spark: SparkSession, source: Source) -> DataFrame:
     return watched.select(c.FEED, c.FEED_NAME, c.BATCH, c.EXTRACT_DATE, "sla")
 
 
-def grace_margins(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def grace_margins(
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Each monitored feed's latest deadline beside the cutoff, and the days of grace left."""
     cutoff = rules.grace_cutoff(clock)
     return monitored_latest_batches(spark, source).select(
@@ -210,7 +212,9 @@ def event_times(spark: SparkSession, source: Source, clock: datetime = DEFAULT_C
     return _events(spark, source, clock).select(*ALERT_KEY, *times)
 
 
-def event_members(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def event_members(
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """One row per alert and ``member`` of its event, those left at their default included."""
     members = envelope.flat_members(F.col("event"))
     flat = _events(spark, source, clock).select(*ALERT_KEY, *members)

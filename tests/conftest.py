@@ -6,6 +6,7 @@ import pytest
 
 from feedwatch.session import build_session
 from tests.building import odd_rows, write_tables
+from tests.comparing import assert_rows
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +71,13 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """The folder that an indirect parameter such as ``"odd"`` names."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def assert_job(spark, tmp_path):
+    """Assert that a job gives these rows on the tables that are passed by name."""
+
+    def run_and_compare(job, expected, **tables):
+        assert_rows(job(spark, write_tables(tmp_path, **tables)), expected)
+
+    return run_and_compare
