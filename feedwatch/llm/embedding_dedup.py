@@ -167,7 +167,9 @@ def _partnered(left: pa.Table, right: pa.Table, slack: int) -> dict[str, np.ndar
     near = distances <= slack
     if left is right:
         np.fill_diagonal(near, False)
-    nodes = np.union1d(left["node"].filter(near.any(axis=1)), right["node"].filter(near.any(axis=0)))
+    nodes = np.union1d(
+        left["node"].filter(near.any(axis=1)), right["node"].filter(near.any(axis=0))
+    )
     return {"node": nodes, "bucket": np.full(len(nodes), left["bucket"][0].as_py())}
 
 

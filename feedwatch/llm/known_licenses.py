@@ -144,11 +144,16 @@ def _texts() -> list[tuple[str, str]]:
         *(
             (name, f"{title}\n{text}")
             for name, text in whole
-            for title in ("", f"{name} License", f"The {name} License", f"The {name} License {name}")
+            for title in (
+                "", f"{name} License", f"The {name} License", f"The {name} License {name}"
+            )
         ),
         *((name, grant) for name, grant in grants if uses[grant] == 1),
         *(
-            (f"{stem}-{version}-or-later", _GNU_HEADER.format(work=work, name=name, version=version))
+            (
+                f"{stem}-{version}-or-later",
+                _GNU_HEADER.format(work=work, name=name, version=version),
+            )
             for stem, name, versions in _GNU
             for version, work in product(versions, ("program", "library", "file"))
         ),

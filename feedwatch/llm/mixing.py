@@ -89,7 +89,7 @@ def _draws(
 
 def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
     source = F.col("origin.source")
-    values = [float(value) for value in (weights.values() if isinstance(weights, Mapping) else weights)]
+    values = list(map(float, weights.values() if isinstance(weights, Mapping) else weights))
     if not values or min(values) < 0:
         raise ValueError("weights must be given, and none may be negative")
     if isinstance(weights, Mapping):

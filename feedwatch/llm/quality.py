@@ -1,9 +1,9 @@
 """A quality classifier: a support vector machine on naive Bayes features.
 
 The method is that of Wang and Manning (2012). Each n-gram indicator is scaled by the log ratio of
-its counts in the two classes, which are taken over all labelled rows. A linear model with hinge loss
-is fitted to a bounded sample of these vectors by dual coordinate descent (Hsieh and others, 2008),
-and a sigmoid over cross-validated margins turns a margin into a chance (Platt, 1999).
+its counts in the two classes, which are taken over all labelled rows. A linear model with hinge
+loss is fitted to a bounded sample of these vectors by dual coordinate descent (Hsieh and others,
+2008), and a sigmoid over cross-validated margins turns a margin into a chance (Platt, 1999).
 """
 
 from collections.abc import Iterator, Sequence
@@ -103,8 +103,8 @@ def fit_quality(
         weights, bias = _calibrated_machine(examples, signs, shared.value, cost)
         return pa.table({"weights": [weights.tobytes()], "bias": [bias]})
 
-    features = over_texts(listed, "array<int>", "text", slice_bytes=_SLICE_BYTES)
-    sample = _sample(rows, max_fit_rows, max_fit_bytes).withColumn("features", features).drop("text")
+    features = over_texts(listed, "array<int>", "text", slice_bytes=_SLICE_BYTES).alias("features")
+    sample = _sample(rows, max_fit_rows, max_fit_bytes).select("draw", "label", features)
     fit = sample.groupBy().applyInArrow(fitted, "weights binary, bias double").collect()
     if not fit:
         return QualityModel(ratios, np.zeros_like(ratios), 0.0)
@@ -152,7 +152,9 @@ def _calibrated_machine(
     for fold in range(_CALIBRATION_FOLDS):
         rest = folds != fold
         weights, bias = dual_coordinate_descent(examples[rest], signs[rest], ratios, cost)
-        margins[~rest] = [weights[row] @ _unit_vector(row, ratios) + bias for row in examples[~rest]]
+        margins[~rest] = [
+            weights[row] @ _unit_vector(row, ratios) + bias for row in examples[~rest]
+        ]
     slope, shift = _platt_sigmoid(margins, signs > 0)
     weights, bias = dual_coordinate_descent(examples, signs, ratios, cost)
     return slope * weights, float(slope * bias + shift)

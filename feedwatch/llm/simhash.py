@@ -76,7 +76,9 @@ def simhash_components(
     distinct = stored(prints.select(F.col("fingerprint").alias("node")).distinct(), "simhashes")
     shards = max(1, math.ceil(distinct.count() / shard_rows))
     dealt = distinct.select(
-        "node", F.bit_count("node").alias("level"), F.explode(_deals(radius, shards)).alias("bucket")
+        "node", F.bit_count("node").alias("level"), F.explode(_deals(radius, shards)).alias(
+            "bucket"
+        )
     )
     links = compare_tiles(
         dealt, partial(_close_links, radius=radius), "src bigint, dst bigint", tile_rows, radius

@@ -30,10 +30,13 @@ def postings(docs: DataFrame) -> DataFrame:
 
     To search a corpus more than once, store the distinct rows sorted by trigram.
     """
-    folded = docs.select(document_key().alias("key"), F.lower(whole_text()).cast("binary").alias("b"))
-    places = F.sequence(F.lit(1), F.greatest(F.octet_length("b") - 2, F.lit(1)))
-    placed = folded.withColumn("place", F.explode_outer(places))
-    return placed.select(F.substring("b", F.col("place"), 3).alias("trigram"), "key")
+    folded = F.lower(whole_text()).cast("binary")
+    places = F.sequence(F.lit(1), F.greatest(F.octet_length("folded") - 2, F.lit(1)))
+    return (
+        docs.select(document_key().alias("key"), folded.alias("folded"))
+        .withColumn("place", F.explode_outer(places))
+        .select(F.substring("folded", F.col("place"), 3).alias("trigram"), "key")
+    )
 
 
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
@@ -50,8 +53,9 @@ def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
             terms += [(trigram, name, number, whole, 1 << at) for at, trigram in enumerate(asked)]
     schema = "trigram string, name string, clause int, whole bigint, mark bigint"
     table = constant_table(index.sparkSession, terms, schema)
+    table = table.withColumn("trigram", F.col("trigram").cast("binary"))
     return (
-        index.join(F.broadcast(table.withColumn("trigram", table.trigram.cast("binary"))), "trigram")
+        index.join(F.broadcast(table), "trigram")
         .groupBy("key", "name", "clause", "whole")
         .agg(F.bit_or("mark").alias("marks"))
         .where(F.col("marks") == F.col("whole"))

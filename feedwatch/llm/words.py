@@ -18,7 +18,9 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), owners[is_word]
 
 
-def per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments: object) -> Callable[[], T]:
+def per_worker[T](
+    spark: SparkSession, make: Callable[..., T], *arguments: object
+) -> Callable[[], T]:
     """Broadcast the arguments, and give a way to ``make(*arguments)`` only once in each worker.
 
     A worker keeps a broadcast from task to task, and with it whatever memo the object has filled.

@@ -34,11 +34,15 @@ def test_large_groups_and_chains_match_all_pairs_when_cut_into_tiles(spark):
     for _ in range(12):
         chain.append(turned(rng, chain[-1], 0.93))
     group = turned(rng, np.repeat(centre, 120, axis=0), 0.95)
-    vectors = rng.permutation(np.vstack([*chain, group, *[centre] * 40, rng.normal(size=(120, 32))]))
+    vectors = rng.permutation(
+        np.vstack([*chain, group, *[centre] * 40, rng.normal(size=(120, 32))])
+    )
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     roots = smallest_reachable(len(vectors), np.argwhere(linked))
-    found = embedding_components(table_of(spark, vectors), recall=1 - 1e-7, bucket_rows=40, tile_rows=50)
+    found = embedding_components(
+        table_of(spark, vectors), recall=1 - 1e-7, bucket_rows=40, tile_rows=50
+    )
     assert sorted(map(tuple, found.collect())) == [
         (node, linked[node].sum() - 1, root, node == root) for node, root in enumerate(roots)
     ]
@@ -47,7 +51,9 @@ def test_large_groups_and_chains_match_all_pairs_when_cut_into_tiles(spark):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     rng = np.random.RandomState(2)
     bases = rng.normal(size=(1_000, 64))
-    vectors = np.vstack([bases, turned(rng, bases[:500], 0.90001), turned(rng, bases[500:], 0.89999)])
+    vectors = np.vstack(
+        [bases, turned(rng, bases[:500], 0.90001), turned(rng, bases[500:], 0.89999)]
+    )
     found = sorted(embedding_components(table_of(spark, vectors), bucket_rows=32).collect())
     assert np.mean([row.n_links for row in found[:500]]) >= 0.99
     assert all(row.kept and row.n_links == 0 for row in found[500:1_000] + found[1_500:])

@@ -54,7 +54,9 @@ def test_comparisons_and_extensions_match_a_scan_of_the_texts(spark):
         prefix = len(commonprefix([text, other]))
         suffix = len(commonprefix([text[prefix:][::-1], other[prefix:][::-1]]))
         likeness = (prefix + suffix) / max(len(text), len(other)) if text or other else 1
-        assert found == (plain_fingerprint(text), (plain_fingerprint(other), prefix, suffix, likeness))
+        assert found == (
+            plain_fingerprint(text), (plain_fingerprint(other), prefix, suffix, likeness)
+        )
         assert (likeness == 1) == (text == other)
         is_inside = at is not None and at >= 0
         assert extension == (len(commonprefix([text[at:], other[other_at:]])) if is_inside else 0)

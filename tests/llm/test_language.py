@@ -69,13 +69,19 @@ def test_odd_rows_are_learned_from_scored_and_filtered(spark, odd_docs):
     model = fit_languages(odd_docs.unionByName(plain, allowMissingColumns=True), PIECES)
     assert model.languages == ["aa", "bb", "cc"]
     texts = [prose(rng, 5, "cc").upper(), prose(rng, 5, "bb"), "12 + 3!", None, ""]
-    found = sorted(documents(spark, list(enumerate(texts))).select("doc_id", model.predict(spark)).collect())
+    found = sorted(
+        documents(spark, list(enumerate(texts))).select("doc_id", model.predict(spark)).collect()
+    )
     assert [guess.lang for _, guess in found] == ["cc", "bb", "und", "und", "und"]
     assert [guess.score for _, guess in found] == pytest.approx([1, 1, 0, 0, 0])
     kept = keep_languages(odd_docs, model).collect()
-    assert unordered(kept) == unordered(row for row in odd_docs.collect() if (row.text or "").strip())
+    assert unordered(kept) == unordered(
+        row for row in odd_docs.collect() if (row.text or "").strip()
+    )
     only_one = keep_languages(odd_docs, model, ["bb"]).collect()
-    assert unordered(row[:4] for row in only_one) == unordered(r for r in odd_rows() if r[2] == "bb")
+    assert unordered(row[:4] for row in only_one) == unordered(
+        r for r in odd_rows() if r[2] == "bb"
+    )
 
 
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
@@ -88,4 +94,6 @@ def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
 def test_without_training_rows_every_text_is_undetermined(spark, odd_docs, no_docs):
     model = fit_languages(no_docs, PIECES)
     assert odd_docs.select(model.predict(spark)).distinct().collect() == [(("und", 0.0),)]
-    assert keep_languages(no_docs, model).collect() == keep_languages(odd_docs, model).collect() == []
+    assert keep_languages(no_docs, model).collect() == keep_languages(
+        odd_docs, model
+    ).collect() == []

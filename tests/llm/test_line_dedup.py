@@ -47,11 +47,15 @@ def test_loose_families_and_chains_end_as_with_all_pairs(spark):
     rng = random.Random(10)
     base, ribbon = prose(rng, 50).split(), noise(rng, 500)
     lines = [ribbon[at : at + 200] for at in range(0, 300, 15)] + ["", "  ", "ok", "ok", "OK"] * 2
-    lines += [" ".join(prose(rng, 1) if rng.random() < 0.05 else w for w in base) for _ in range(250)]
+    lines += [
+        " ".join(prose(rng, 1) if rng.random() < 0.05 else w for w in base) for _ in range(250)
+    ]
     lines += [prose(rng, rng.randint(1, 30)) for _ in range(120)] + ["no " * n for n in range(4, 9)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
-    found = dedup_lines(documents(spark, list(enumerate(texts))), LineMatching(bands=24, tile_rows=16))
+    found = dedup_lines(
+        documents(spark, list(enumerate(texts))), LineMatching(bands=24, tile_rows=16)
+    )
     assert [row.text for row in sorted(found.collect())] == plain_dedup(texts)
 
 
@@ -70,7 +74,11 @@ def test_the_sample_ends_as_with_all_pairs(spark, small_dir):
 def test_pairs_right_at_the_threshold_share_a_band(spark, shingles):
     rng = random.Random(11)
     ribbons = [noise(rng, shingles * 10 // 9 + 8) for _ in range(400)]
-    rows = [(n, text) for n, it in enumerate(ribbons) for text in (it[: shingles + 8], it[-shingles - 8 :])]
+    rows = [
+        (n, text)
+        for n, it in enumerate(ribbons)
+        for text in (it[: shingles + 8], it[-shingles - 8 :])
+    ]
     assert similarity(shingles_of(rows[0][1]), shingles_of(rows[1][1])) == 0.8
     banded = sorted(minhash.with_bands(documents(spark, rows), "text", 9, 10, 4).collect())
     shared = [bool({*a.bands} & {*b.bands}) for a, b in zip(banded, banded[1:])]
@@ -99,7 +107,9 @@ def test_odd_rows(spark, odd_docs):
     rows = found.collect()
     assert unordered(r[:-1] for r in rows if not r.lines_removed) == unordered(odd_docs.collect())
     changed = [(row.doc_id, row.text, row.lines_removed) for row in rows if row.lines_removed]
-    assert unordered(changed) == unordered([(0, "\nfresh\n", 2), (8, "", 1), (None, "", 1), (8, "", 1)])
+    assert unordered(changed) == unordered(
+        [(0, "\nfresh\n", 2), (8, "", 1), (None, "", 1), (8, "", 1)]
+    )
 
 
 def test_an_empty_table_gives_no_rows(no_docs):

@@ -45,7 +45,9 @@ def test_every_source_comes_within_one_document_of_its_target(spark, medium_dir)
 
 def test_a_seed_fixes_the_mix_of_tied_documents_however_they_are_partitioned(spark):
     rng = random.Random(1)
-    docs = documents(spark, [(n, prose(rng, 10), None, ["a", None, "c"][n % 3]) for n in range(300)])
+    docs = documents(
+        spark, [(n, prose(rng, 10), None, ["a", None, "c"][n % 3]) for n in range(300)]
+    )
     weights = {"a": 3, None: 1}
     first = unordered(plan_mix(docs, weights, share=0.6).collect())
     assert first == unordered(plan_mix(docs.repartition(7), weights, share=0.6).collect())

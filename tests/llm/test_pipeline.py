@@ -15,10 +15,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs):
     rng = random.Random(13)
     footer, story = prose(rng, 12), prose(rng, 80)
     rows = [(n, f"{prose(rng, 60)}\n{footer}", "aa", f"site{n % 3}") for n in range(100, 140)]
-    rows += [(140, story, "aa", "web"), (141, story.upper(), "aa", "web"), (142, story, "aa", "web")]
+    rows += [
+        (140, story, "aa", "web"),
+        (141, story.upper(), "aa", "web"),
+        (142, story, "aa", "web"),
+    ]
     rows += [(143, "1 2 3", "aa", "web")]
     docs = odd_docs.unionByName(documents(spark, rows), allowMissingColumns=True)
-    docs = docs.withColumns({"n_chars": F.length("text").cast("bigint"), "lines_removed": F.lit("")})
+    docs = docs.withColumns(
+        {"n_chars": F.length("text").cast("bigint"), "lines_removed": F.lit("")}
+    )
     columns, kept = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
