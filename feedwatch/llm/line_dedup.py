@@ -53,12 +53,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     distinct = stored(_distinct_lines(docs, matching), "lines")
     forest = _classes(docs, distinct, matching)
     classed = find(distinct.select(F.col("node").alias("root"), "place"), "root", forest)
-    survivors = (
-        classed.groupBy("root")
-        .agg(F.min("place").alias("place"))
-        .groupBy(F.col("place.key").alias("key"))
-        .agg(F.collect_list("place.number").alias("firsts"))
-    )
+    firsts = classed.groupBy("root").agg(F.min("place").alias("place"))
+    survivors = firsts.groupBy("place.key").agg(F.collect_list("place.number").alias("firsts"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     blanks = F.filter(numbers, lambda at: ~F.get("lines", at).rlike(_NOT_BLANK))
     kept = F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks))
@@ -68,7 +64,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         skew_join(keyed(docs), stored(survivors, "survivors"), "key", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("kept", kept)
-        .select(F.col("row").withField("text", text).withField("lines_removed", removed).alias("row"))
+        .select(
+            F.col("row").withField("text", text).withField("lines_removed", removed).alias("row")
+        )
         .select("row.*")
     )
 
@@ -80,13 +78,21 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
     place = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key", "number")
     halves = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("upper", "lower")]
-    placed = lines.where(F.col("line").rlike(_NOT_BLANK)).select(*halves, place.alias("place"), "line")
+    placed = lines.where(F.col("line").rlike(_NOT_BLANK)).select(
+        *halves, place.alias("place"), "line"
+    )
     rarity = F.greatest(15 - F.floor(F.log2("copies")), F.lit(0))
     node = F.shiftleft(rarity, 59) + F.monotonically_increasing_id()
     return (
-        minhash.with_bands(placed, "line", matching.shingle_chars, matching.bands, matching.band_rows)
+        minhash.with_bands(
+            placed, "line", matching.shingle_chars, matching.bands, matching.band_rows
+        )
         .groupBy("upper", "lower")
-        .agg(F.min("place").alias("place"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
+        .agg(
+            F.min("place").alias("place"),
+            F.first("bands").alias("bands"),
+            F.count("*").alias("copies"),
+        )
         .select(node.alias("node"), "place", "bands")
     )
 
@@ -116,7 +122,9 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.collect_list(F.struct("node", "place.number")).alias("wanted")
     )
     picked = F.transform(
-        "wanted", lambda it: F.struct(it.node.alias("node"), F.get("lines", it.number).alias("text"))
+        "wanted", lambda it: F.struct(
+            it.node.alias("node"), F.get("lines", it.number).alias("text")
+        )
     )
     return (
         skew_join(docs.select(document_key().alias("key"), "text"), per_document, "key")
@@ -131,7 +139,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     pairs = pairs.where(F.col("src") != F.col("dst")).distinct()
     for end in ("src", "dst"):
         pairs = skew_join(pairs, texts.toDF(end, f"{end}_text"), end)
-    sets = {f"{end}_set": minhash.shingle_set(f"{end}_text", matching.shingle_chars) for end in ("src", "dst")}
+    sets = {
+        f"{end}_set": minhash.shingle_set(f"{end}_text", matching.shingle_chars)
+        for end in ("src", "dst")
+    }
     return (
         spread(pairs, "src", "dst")
         .withColumns(sets)
@@ -141,7 +152,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     )
 
 
-def _pairs_across_classes(classed: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def _pairs_across_classes(
+    classed: DataFrame, texts: DataFrame, matching: LineMatching
+) -> DataFrame:
     """The pairs that share a bucket but no class, and whose sketches leave room for a link."""
     largest = F.max_by("root", F.struct("count", "root"))
     mixed = (
@@ -174,5 +187,7 @@ def _pairs_across_classes(classed: DataFrame, texts: DataFrame, matching: LineMa
         .join(theirs.toDF(*tile, "b"), tile)
         .where((a["root"] != b["root"]) & (~b["is_stray"] | (a["node"] < b["node"])))
         .where(ceiling >= matching.threshold)
-        .select(F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"))
+        .select(
+            F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst")
+        )
     )

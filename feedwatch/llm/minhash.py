@@ -6,15 +6,17 @@ another (Shrivastava, 2017). Two sets agree on an entry with the chance of their
 """
 
 from collections.abc import Callable
+from hashlib import sha256
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.functions.evaluation import let, with_computed
+from feedwatch.functions.evaluation import let
 
 _CHAR_BYTES = 4
 _MARKS_PER_CUT = 10
+_QUICK_TRIES = 4
 _SKETCH_WORDS = 24
 _ROUNDING = 1e-9
 
@@ -46,46 +48,42 @@ def jaccard(one: Column, other: Column) -> Column:
 def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: int) -> DataFrame:
     """The rows with their ``text`` replaced by ``bands``: a hash of each band of its signature."""
     size = bands * band_rows
-    # A mark opens each bin. Marks are even and hashes are odd, so they can be sorted together.
-    marks = [2 * (2**31 * number // size) - 2**31 for number in range(size)]
-    hashes = shingles(text, chars, lambda shingle: F.hash(shingle).bitwiseOR(1))
+    # The lowest value of each bin is sorted in as a mark, so what follows a mark is a bin's least.
+    marks = [2**32 * number // size - 2**31 for number in range(size)]
+    hashes = F.sort_array(F.concat(shingles(text, chars, F.hash), F.lit(marks)))
 
     # Marks are searched from the nearest of a few cuts, rather than each from the very start.
     runs = {f"tail_{at}": run for at, run in enumerate(batched(marks, _MARKS_PER_CUT))}
-
-    def place_of(mark: int, tail: str) -> Column:
-        return F.array_position(tail, mark).cast("int") + (F.size("sorted") - F.size(tail))
-
     tails = {
-        tail: F.slice("sorted", place_of(run[0], "sorted"), F.size("sorted"))
+        tail: F.slice("sorted", _after(run[0], "sorted"), F.size("sorted"))
         for tail, run in runs.items()
     }
-    following = [F.get("sorted", place_of(mark, tail)) for tail in runs for mark in runs[tail]]
-    minima = F.transform("following", lambda value: F.when(value.bitwiseAND(1) == 1, value))
-
-    def banded(signature: Column) -> Column:
-        starts = F.lit(list(range(1, size + 1, band_rows)))
-        return F.transform(starts, lambda at: F.xxhash64(at, F.slice(signature, at, band_rows)))
-
+    following = [F.get(tail, _after(mark, tail)) for tail in runs for mark in runs[tail]]
+    names = [f"least_{number}" for number in range(size)]
+    minima = [F.when(F.col(name) < limit, F.col(name)) for name, limit in zip(names, marks[1:])]
+    signature = [_densified("minima", number, size) for number in range(size)]
+    banded = [F.xxhash64(F.lit(at), *band) for at, band in enumerate(batched(signature, band_rows))]
+    others = [name for name in rows.columns if name != text]
     return (
-        with_computed(rows, "sorted", F.sort_array(F.concat(hashes, F.lit(marks))))
+        rows.select(*others, hashes.alias("sorted"))
         .withColumns(tails)
-        .transform(with_computed, "following", F.array(*following))
-        .withColumn("bands", let(let(minima, _densified), banded))
-        .select(*(name for name in rows.columns if name != text), "bands")
+        .withColumns(dict(zip(names, following)))
+        .withColumn("minima", F.array(*minima, names[-1]))
+        .select(*others, F.array(*banded).alias("bands"))
     )
 
 
-def _densified(minima: Column) -> Column:
-    """An empty bin borrows from the next, or else from the first in a random order of its own."""
-
-    def filled(own: Column, number: Column) -> Column:
-        def offer(value: Column, other: Column) -> Column:
-            return F.shiftleft(F.hash(number, other).cast("bigint"), 32).bitwiseXOR(value + 2**31)
+def _after(mark: int, values: str) -> Column:
+    return F.array_position(values, mark).cast("int")
 
-        return F.coalesce(own, F.get(minima, number + 1), F.array_min(F.transform(minima, offer)))
 
-    return F.transform(minima, filled)
+def _densified(minima: str, number: int, size: int) -> Column:
+    """A bin's least hash, or else that of the first filled bin in a random order of its own."""
+    order = sorted(range(size), key=lambda other: sha256(f"{number} {other}".encode()).digest())
+    quick = [F.get(minima, other) for other in [number, *order[:_QUICK_TRIES]]]
+    lenders = F.from_json(F.lit(str(order[_QUICK_TRIES:])), "array<int>")
+    offers = F.array_compact(F.transform(lenders, lambda other: F.get(minima, other)))
+    return F.coalesce(*quick, F.get(offers, 0))
 
 
 def parity_sketches(texts: DataFrame, chars: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +10,23 @@ from pyspark.sql.types import ArrayType, StructType
 
 from feedwatch.sources.workspace import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PASS_SETTINGS = {
+    # Otherwise shuffles stay until the application next collects garbage, and a job of many passes
+    # needs local disk for all of them rather than for the largest.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM never compiles a longer method. Above this size Spark generates several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage, and have Spark release the shuffles behind them.
-
-    Otherwise those stay until the application next collects garbage, and a job of many passes
-    needs local disk for all of them rather than for the largest.
-    """
+    """Compute ``rows`` once into shared storage, and have Spark release their shuffles."""
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in _PASS_SETTINGS.items():
+            afterwards.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return materialize(rows, purpose)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
