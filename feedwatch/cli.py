@@ -26,6 +26,7 @@ from feedwatch.sources.schemas import DECLARED, RECEIPTS, conform
 from feedwatch.sources.senders import RetryingSender, SqsSender, folder_queues
 from feedwatch.sources.stored import StoredTable
 from feedwatch.sources.tables import Source, Tables, catalog_tables, open_tables
+from feedwatch.sources.workspace import scratch
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -33,8 +34,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.verbose:
         logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s: %(message)s")
+    spark = spark or build_session(arguments.master)
     try:
-        arguments.command(spark or build_session(arguments.master), arguments)
+        with scratch(spark):
+            arguments.command(spark, arguments)
     except DeliveryError as error:
         print(error, file=sys.stderr)
         return 1

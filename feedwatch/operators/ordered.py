@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.operators.joins import skew_join
-from feedwatch.sources.workspace import materialize
+from feedwatch.sources.workspace import materialize, scratch
 
 Fold = Callable[[str], Column]
 Rank = Callable[[Column], Column]
@@ -76,10 +76,10 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str], slice_rows: int)
     The ranges come from a sample. So the input is stored, lest it be computed twice, and so is the
     result, since all readers must see the same slices.
     """
-    rows = materialize(rows, "unsorted")
     number = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
-    ordered = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
-    return materialize(ordered.withColumn(_SLICE, number), "slices")
+    with scratch(rows.sparkSession, keep_last=True):
+        ranged = materialize(rows, "unsorted").repartitionByRange(*order, F.hash(*rows.columns))
+        return materialize(ranged.sortWithinPartitions(*order).withColumn(_SLICE, number), "slices")
 
 
 def nearest_rank(numerator: int, denominator: int) -> Rank:

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``.
@@ -34,10 +38,31 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
+    _materialized.get([]).append(path)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Afterwards remove the folders that ``materialize`` made in the block, and no others.
+
+    What reads them is of no use from then on. With ``keep_last``, the last one is the block's
+    result, and passes to the enclosing block if there is one.
+    """
+    made: list[str] = []
+    enclosing = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(enclosing)
+        if keep_last and made:
+            _materialized.get([]).append(made.pop())
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder of any file system that Spark can read; none if it is absent."""
     file_system, location = _locate(spark, path)
