@@ -1,6 +1,6 @@
 """Ready-to-run jobs.
 
-A job is a function of a session and a folder of Parquet tables that returns a DataFrame. Anything
-else it can be told is a keyword with a default. A job that stores something takes an ``output``
-folder, and uses a new one below ``spark.checkpoint.dir`` if none is given.
+A job is a function of a session and a ``Source`` of tables that returns a DataFrame. Anything else
+it can be told is a keyword with a default. A job that stores something takes an ``output`` folder,
+and uses a new one below ``spark.checkpoint.dir`` if none is given.
 """
