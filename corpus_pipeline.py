@@ -37,7 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast("bigint"))
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (
         dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
         .where((F.col("lines_removed") == 0) | F.col("text").rlike(WORD))
