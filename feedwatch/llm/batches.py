@@ -67,3 +67,15 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, bounds, data = (wide := texts.cast(pa.large_binary())).buffers()
     bounds = np.frombuffer(bounds, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of non-null texts laid end to end, and how many each text has."""
+    points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    return points, pc.utf8_length(texts).to_numpy().astype(np.int64)
+
+
+def list_array(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    bounds = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())

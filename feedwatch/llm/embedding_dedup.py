@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.llm.batches import slices
+from feedwatch.llm.batches import list_array, slices
 from feedwatch.llm.steps import stored
 from feedwatch.llm.tiles import class_leaders, compare_tiles
 from feedwatch.llm.union_find import find, union
@@ -64,7 +64,7 @@ class SignHashing:
                 rows = np.flatnonzero(sizes == size)
                 for part in slices(np.full(len(rows), sum(shape)), _CELLS_PER_STEP):
                     words[rows[part]] = self._packed(_scaled(batch.take(rows[part])) @ planes > 0)
-            parts = [_list_array(part) for part in np.hsplit(words, [_SKETCH_WORDS])]
+            parts = [list_array(part) for part in np.hsplit(words, [_SKETCH_WORDS])]
             return pa.StructArray.from_arrays(parts, ["sketch", "keys"])
 
         return F.arrow_udf(hashed, "sketch array<bigint>, keys array<bigint>")(vectors)
@@ -202,8 +202,3 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
-
-
-def _list_array(matrix: np.ndarray) -> pa.Array:
-    bounds = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, matrix.ravel())

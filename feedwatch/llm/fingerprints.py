@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from feedwatch.llm.batches import flat_bytes, offsets, over_texts
+from feedwatch.llm.batches import code_points, offsets, over_texts
 
 # Three independent hashes, 93 bits together: prime moduli, and a base for each.
 MODULI = (2_147_483_647, 2_147_483_629, 2_147_483_587)
@@ -87,9 +87,8 @@ class PrefixHashes:
     """The modular prefix arrays of some texts. Methods take and give one value per text."""
 
     def __init__(self, texts: pa.Array, powers: Powers) -> None:
-        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        points, self.lengths = code_points(texts)
         self._firsts = offsets(self.lengths)[:-1]
-        points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
         # One is added, so that U+0000 counts too.
         digits = points.astype(np.int64) + 1
         rising, self._falling = powers.up_to(len(digits))

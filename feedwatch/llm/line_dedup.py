@@ -11,19 +11,18 @@ held against its other lines, in tiles and behind a cheap bound that rules out n
 """
 
 from dataclasses import dataclass
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.functions.evaluation import with_computed
-from feedwatch.llm import minhash
+from feedwatch.llm import minhash, minhash_arrays
 from feedwatch.llm.documents import document_key, keyed, whole_text
 from feedwatch.llm.steps import spread, stored
 from feedwatch.llm.union_find import find, union
 from feedwatch.operators.joins import skew_join
 
-_NOT_BLANK = r"[^\x20\x09-\x0D]"
-
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -31,6 +30,9 @@ class LineMatching:
 
     A pair of similarity ``s`` shares a bucket with a chance of about ``1 - (1 - s**band_rows) **
     bands``. By default that is 99.5 % at the threshold, and 99.998 % at 0.9.
+
+    Everything runs as built-in functions in the JVM, unless ``in_numpy`` hands the hashing of
+    shingles to Python workers. The result is the same, for about two thirds of the CPU time.
     """
 
     threshold: float = 0.8
@@ -38,6 +40,12 @@ class LineMatching:
     bands: int = 10
     band_rows: int = 4
     tile_rows: int = 1_024
+    in_numpy: bool = False
+
+    @property
+    def hashing(self) -> ModuleType:
+        """The module that computes bands, similarities and sketches."""
+        return minhash_arrays if self.in_numpy else minhash
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -51,42 +59,53 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     ``lines_removed`` is added, in place of any column of that name.
     """
     distinct = stored(_distinct_lines(docs, matching), "lines")
-    forest = _classes(docs, distinct, matching)
-    classed = find(distinct.select(F.col("node").alias("root"), "place"), "root", forest)
-    firsts = classed.groupBy("root").agg(F.min("place").alias("place"))
-    survivors = firsts.groupBy("place.key").agg(F.collect_list("place.number").alias("firsts"))
+    places = distinct.select("place", F.lit(False).alias("is_outdone")).unionByName(
+        _outdone(docs, distinct, matching).withColumn("is_outdone", F.lit(True))
+    )
+    number = F.col("place.number")
+    outdone = F.collect_list(F.when(F.col("is_outdone"), number))
+    firsts = F.array_except(F.collect_list(number), outdone)
+    survivors = places.groupBy("place.key").agg(firsts.alias("firsts"))
+
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    blanks = F.filter(numbers, lambda at: ~F.get("lines", at).rlike(_NOT_BLANK))
+    blanks = F.filter(numbers, lambda at: ~_has_content(F.get("lines", at)))
     kept = F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks))
     text = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n")
     removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("bigint")
+    row = F.col("row").withField("text", text).withField("lines_removed", removed)
     return (
-        skew_join(keyed(docs), stored(survivors, "survivors"), "key", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        skew_join(keyed(docs), survivors, "key", "left")
+        .withColumn("lines", _lines(F.col("row.text")))
         .withColumn("kept", kept)
-        .select(
-            F.col("row").withField("text", text).withField("lines_removed", removed).alias("row")
-        )
+        .select(row.alias("row"))
         .select("row.*")
     )
 
 
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
+def _has_content(line: Column) -> Column:
+    # The first character settles most lines, without the copy that an expression needs.
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per distinct line, its first ``place``, its ``bands``, and a ``node``; frequent ones low."""
-    lines = docs.select(document_key().alias("key"), "text").select(
-        "key", F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
-    )
     place = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key", "number")
     halves = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("upper", "lower")]
-    placed = lines.where(F.col("line").rlike(_NOT_BLANK)).select(
-        *halves, place.alias("place"), "line"
+    lines = (
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.posexplode(_lines(whole_text())).alias("number", "line"))
+        .where(_has_content(F.col("line")))
+        .select(*halves, place.alias("place"), "line")
     )
+    banding = matching.shingle_chars, matching.bands, matching.band_rows
     rarity = F.greatest(15 - F.floor(F.log2("copies")), F.lit(0))
     node = F.shiftleft(rarity, 59) + F.monotonically_increasing_id()
     return (
-        minhash.with_bands(
-            placed, "line", matching.shingle_chars, matching.bands, matching.band_rows
-        )
+        matching.hashing.with_bands(lines, "line", *banding)
         .groupBy("upper", "lower")
         .agg(
             F.min("place").alias("place"),
@@ -97,38 +116,41 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _classes(docs: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The forest of all verified links between lines that share a bucket."""
+def _outdone(docs: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``place`` of each distinct line that verified links lead from to an earlier one."""
     banded = distinct.select("node", F.explode("bands").alias("bucket"))
     shared = (
         banded.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    members = stored(skew_join(banded, stored(shared, "buckets"), "bucket"), "members")
-    texts = stored(_texts(docs, distinct.join(members, "node", "left_semi")), "texts")
+    # Few buckets are shared, so the bands are looked up among those rather than sorted.
+    shared = stored(shared, "buckets").hint("shuffle_hash")
+    members = stored(skew_join(banded, shared, "bucket"), "members")
+    lines = stored(_with_text(docs, distinct.join(members, "node", "left_semi")), "texts")
+    texts = lines.select("node", "text")
 
     to_leaders = members.select(F.col("node").alias("src"), F.col("leader").alias("dst"))
     forest = union(_verified(to_leaders, texts, matching))
     followers = members.where((F.col("members") > 2) & (F.col("node") != F.col("leader")))
     classed = find(followers.select("bucket", "node", F.col("node").alias("root")), "root", forest)
     undecided = _pairs_across_classes(stored(classed, "members"), texts, matching)
-    return union(_verified(undecided, texts, matching), forest)
+    forest = union(_verified(undecided, texts, matching), forest)
 
+    places = find(lines.select(F.col("node").alias("root"), "place"), "root", forest)
+    firsts = places.groupBy("root").agg(F.min("place").alias("first"))
+    return skew_join(places, firsts, "root").where(F.col("place") != F.col("first")).select("place")
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``text`` of each wanted ``node``, fetched from its first place."""
-    per_document = wanted.groupBy(F.col("place.key").alias("key")).agg(
-        F.collect_list(F.struct("node", "place.number")).alias("wanted")
-    )
-    picked = F.transform(
-        "wanted", lambda it: F.struct(
-            it.node.alias("node"), F.get("lines", it.number).alias("text")
-        )
+
+def _with_text(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted ``node`` and its ``place``, with the ``text`` of the line there."""
+    per_document = wanted.groupBy("place.key").agg(
+        F.collect_list(F.struct("node", "place")).alias("wanted")
     )
+    picked = F.transform("wanted", lambda it: it.withField("text", F.get("lines", it.place.number)))
     return (
         skew_join(docs.select(document_key().alias("key"), "text"), per_document, "key")
-        .transform(with_computed, "lines", F.split(whole_text(), "\n"))
+        .transform(with_computed, "lines", _lines(whole_text()))
         .select(F.inline(picked))
         .distinct()
     )
@@ -139,17 +161,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     pairs = pairs.where(F.col("src") != F.col("dst")).distinct()
     for end in ("src", "dst"):
         pairs = skew_join(pairs, texts.toDF(end, f"{end}_text"), end)
-    sets = {
-        f"{end}_set": minhash.shingle_set(f"{end}_text", matching.shingle_chars)
-        for end in ("src", "dst")
-    }
-    return (
-        spread(pairs, "src", "dst")
-        .withColumns(sets)
-        .transform(with_computed, "similarity", minhash.jaccard(*map(F.col, sets)))
-        .where(F.col("similarity") >= matching.threshold)
-        .select("src", "dst")
+    compared = matching.hashing.with_similarity(
+        spread(pairs, "src", "dst"), "src_text", "dst_text", matching.shingle_chars
     )
+    return compared.where(F.col("similarity") >= matching.threshold).select("src", "dst")
 
 
 def _pairs_across_classes(
@@ -166,7 +181,7 @@ def _pairs_across_classes(
     )
     members = stored(skew_join(classed, mixed, "bucket"), "members")
     needed = spread(texts.join(members, "node", "left_semi"), "node")
-    sketches = stored(minhash.parity_sketches(needed, matching.shingle_chars), "sketches")
+    sketches = stored(matching.hashing.parity_sketches(needed, matching.shingle_chars), "sketches")
     is_stray = F.col("root") != F.col("largest")
     line = F.struct("node", "root", "size", "sketch", is_stray.alias("is_stray"))
     members = members.join(sketches, "node")

@@ -5,19 +5,21 @@ the hashes is cut into bins, and an entry is the least hash of one bin. An empty
 another (Shrivastava, 2017). Two sets agree on an entry with the chance of their Jaccard similarity.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from hashlib import sha256
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.functions.evaluation import let
+from feedwatch.functions.evaluation import let, with_computed
+
+SKETCH_WORDS = 24
 
 _CHAR_BYTES = 4
 _MARKS_PER_CUT = 10
 _QUICK_TRIES = 4
-_SKETCH_WORDS = 24
 _ROUNDING = 1e-9
 
 
@@ -39,17 +41,19 @@ def shingle_set(text: Column | str, chars: int) -> Column:
     return F.array_distinct(shingles(text, chars, F.xxhash64))
 
 
-def jaccard(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two arrays without repeats."""
-    common = F.size(F.array_intersect(one, other))
-    return common / (F.size(one) + F.size(other) - common)
+def with_similarity(rows: DataFrame, text: str, other: str, chars: int) -> DataFrame:
+    """Add the Jaccard ``similarity`` of the shingle sets of two texts."""
+    sets = {"ours": shingle_set(text, chars), "theirs": shingle_set(other, chars)}
+    common = F.size(F.array_intersect(*sets))
+    similarity = common / (F.size("ours") + F.size("theirs") - common)
+    return with_computed(rows.withColumns(sets), "similarity", similarity).drop(*sets)
 
 
 def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: int) -> DataFrame:
     """The rows with their ``text`` replaced by ``bands``: a hash of each band of its signature."""
     size = bands * band_rows
     # The lowest value of each bin is sorted in as a mark, so what follows a mark is a bin's least.
-    marks = [2**32 * number // size - 2**31 for number in range(size)]
+    marks = [math.ceil(2**32 * number / size) - 2**31 for number in range(size)]
     hashes = F.sort_array(F.concat(shingles(text, chars, F.hash), F.lit(marks)))
 
     # Marks are searched from the nearest of a few cuts, rather than each from the very start.
@@ -62,27 +66,37 @@ def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: in
     names = [f"least_{number}" for number in range(size)]
     minima = [F.when(F.col(name) < limit, F.col(name)) for name, limit in zip(names, marks[1:])]
     signature = [_densified("minima", number, size) for number in range(size)]
-    banded = [F.xxhash64(F.lit(at), *band) for at, band in enumerate(batched(signature, band_rows))]
     others = [name for name in rows.columns if name != text]
     return (
         rows.select(*others, hashes.alias("sorted"))
         .withColumns(tails)
         .withColumns(dict(zip(names, following)))
         .withColumn("minima", F.array(*minima, names[-1]))
-        .select(*others, F.array(*banded).alias("bands"))
+        .select(*others, band_hashes(signature, band_rows).alias("bands"))
     )
 
 
+def band_hashes(signature: Sequence[Column], band_rows: int) -> Column:
+    """An array with a hash for every ``band_rows`` entries of a signature."""
+    bands = enumerate(batched(signature, band_rows))
+    return F.array(*(F.xxhash64(F.lit(number), *band) for number, band in bands))
+
+
+def lenders(number: int, size: int) -> list[int]:
+    """The random order in which an empty bin asks the bins for their least hash."""
+    return sorted(range(size), key=lambda other: sha256(f"{number} {other}".encode()).digest())
+
+
 def _after(mark: int, values: str) -> Column:
     return F.array_position(values, mark).cast("int")
 
 
 def _densified(minima: str, number: int, size: int) -> Column:
-    """A bin's least hash, or else that of the first filled bin in a random order of its own."""
-    order = sorted(range(size), key=lambda other: sha256(f"{number} {other}".encode()).digest())
+    """A bin's least hash, or else that of the first of its ``lenders`` that has one."""
+    order = lenders(number, size)
     quick = [F.get(minima, other) for other in [number, *order[:_QUICK_TRIES]]]
-    lenders = F.from_json(F.lit(str(order[_QUICK_TRIES:])), "array<int>")
-    offers = F.array_compact(F.transform(lenders, lambda other: F.get(minima, other)))
+    others = F.from_json(F.lit(str(order[_QUICK_TRIES:])), "array<int>")
+    offers = F.array_compact(F.transform(others, lambda other: F.get(minima, other)))
     return F.coalesce(*quick, F.get(offers, 0))
 
 
@@ -93,10 +107,10 @@ def parity_sketches(texts: DataFrame, chars: int) -> DataFrame:
     differ in no more bits than the sets differ in shingles.
     """
     shingle = F.col("shingle")
-    word = F.pmod(F.shiftright(shingle, 6), _SKETCH_WORDS)
+    word = F.pmod(F.shiftright(shingle, 6), SKETCH_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), shingle.bitwiseAND(63).cast("int"))
     words = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
-    numbers = F.sequence(F.lit(0), F.lit(_SKETCH_WORDS - 1))
+    numbers = F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1))
     sketch = F.transform(numbers, lambda number: F.coalesce(F.col("words")[number], F.lit(0)))
     return (
         texts.select("node", F.explode(shingle_set("text", chars)).alias("shingle"))
@@ -112,6 +126,6 @@ def jaccard_ceiling(sizes: Column, sketch: Column, other_sketch: Column) -> Colu
     """What the similarity of two sets cannot exceed, from their summed sizes and their sketches."""
     flips = [
         F.bit_count(F.get(sketch, word).bitwiseXOR(F.get(other_sketch, word)))
-        for word in range(_SKETCH_WORDS)
+        for word in range(SKETCH_WORDS)
     ]
     return 2 * sizes / sum(flips, sizes) - 1 + _ROUNDING

@@ -1,6 +1,9 @@
-"""The awkward tables that every corpus operator has to take."""
+"""The awkward tables that every corpus operator has to take, and a look at its plans."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedwatch.llm.steps import stored
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -14,3 +17,20 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return stored(documents(spark, []), "empty")
+
+
+@pytest.fixture
+def runs_python(monkeypatch):
+    """Tells whether a result, or any pass that was stored for it, has a step in Python workers."""
+    passes, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        passes.append(writer._df)
+        write(writer, path)
+
+    def has_python_step(result):
+        plans = (rows._jdf.queryExecution().executedPlan().toString() for rows in [*passes, result])
+        return any(re.search("Python|Pandas|Arrow|ExistingRDD", plan) for plan in plans)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return has_python_step

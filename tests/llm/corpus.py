@@ -66,9 +66,3 @@ def odd_rows() -> list[tuple]:
 def unordered(rows) -> list[tuple]:
     """The rows in an order that depends on their values alone."""
     return sorted(map(tuple, rows), key=repr)
-
-
-def runs_python(result: DataFrame) -> bool:
-    """Whether the last plan of a result has a step in Python workers."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return bool(re.search("Python|Pandas|Arrow|ExistingRDD", plan))

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedwatch.llm import minhash, queries
+from feedwatch.llm import minhash, minhash_arrays, queries
 from feedwatch.llm.documents import read_table
 from feedwatch.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.classes import smallest_reachable
-from tests.llm.corpus import documents, prose, runs_python, unordered, words_of
+from tests.llm.corpus import documents, prose, unordered, words_of
 
 
 def shingles_of(line: str) -> set[str]:
@@ -43,7 +43,8 @@ def noise(rng: random.Random, size: int) -> str:
     return "".join(rng.choices(string.ascii_letters + "é\U0001f600", k=size))
 
 
-def test_loose_families_and_chains_end_as_with_all_pairs(spark):
+@pytest.mark.parametrize("in_numpy", [False, True])
+def test_loose_families_and_chains_end_as_with_all_pairs(spark, runs_python, in_numpy):
     rng = random.Random(10)
     base, ribbon = prose(rng, 50).split(), noise(rng, 500)
     lines = [ribbon[at : at + 200] for at in range(0, 300, 15)] + ["", "  ", "ok", "ok", "OK"] * 2
@@ -53,21 +54,19 @@ def test_loose_families_and_chains_end_as_with_all_pairs(spark):
     lines += [prose(rng, rng.randint(1, 30)) for _ in range(120)] + ["no " * n for n in range(4, 9)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
-    found = dedup_lines(
-        documents(spark, list(enumerate(texts))), LineMatching(bands=24, tile_rows=16)
-    )
+    matching = LineMatching(bands=24, tile_rows=16, in_numpy=in_numpy)
+    found = dedup_lines(documents(spark, list(enumerate(texts))), matching)
     assert [row.text for row in sorted(found.collect())] == plain_dedup(texts)
+    assert runs_python(found) == in_numpy
 
 
 def test_the_sample_ends_as_with_all_pairs(spark, small_dir):
     docs = sorted(read_table(spark, small_dir, "documents").collect())
-    result = queries.deduplicated_lines(spark, small_dir)
-    found = sorted(result.collect())
+    found = sorted(queries.deduplicated_lines(spark, small_dir).collect())
     assert [row.text for row in found] == plain_dedup([doc.text for doc in docs])
     assert [row.lines_removed for row in found] == [
         len(doc.text.splitlines()) - len(row.text.splitlines()) for doc, row in zip(docs, found)
     ]
-    assert not runs_python(result)
 
 
 @pytest.mark.parametrize("shingles", [9, 45, 450])
@@ -85,11 +84,24 @@ def test_pairs_right_at_the_threshold_share_a_band(spark, shingles):
     assert np.mean(shared[::2]) >= 0.98 and not any(shared[1::2])
 
 
-def test_sketches_never_put_a_pair_below_its_similarity(spark):
+def test_numpy_gives_the_same_bands_and_both_the_exact_similarities(spark):
+    ribbon = noise(random.Random(14), 3_000) + "ab" * 50
+    starts_and_sizes = [(0, 1), (1, 1), (5, 8), (9, 9), (0, 12), (0, 3_100), (2_990, 70)]
+    pairs = [(ribbon[at : at + n], ribbon[at + n // 9 : at + n + 1]) for at, n in starts_and_sizes]
+    table = spark.createDataFrame(pairs, ["text", "other"]).coalesce(1)
+    exact = [(*pair, similarity(*map(shingles_of, pair))) for pair in pairs]
+    bands = minhash.with_bands(table, "text", 9, 10, 4).collect()
+    assert minhash_arrays.with_bands(table, "text", 9, 10, 4).collect() == bands
+    for hashing in (minhash, minhash_arrays):
+        assert hashing.with_similarity(table, "text", "other", 9).collect() == exact
+
+
+@pytest.mark.parametrize("hashing", [minhash, minhash_arrays])
+def test_sketches_never_put_a_pair_below_its_similarity(spark, hashing):
     ribbon = noise(random.Random(12), 4_000)
     texts = [ribbon[at : at + size] for size in (3, 60, 400, 3_000) for at in (0, 1, 40, 700)]
     table = spark.createDataFrame(list(enumerate(texts)), ["node", "text"])
-    sketches = minhash.parity_sketches(table, 9).collect()
+    sketches = hashing.parity_sketches(table, 9).collect()
     pairs = spark.createDataFrame(list(combinations(sketches, 2)), ["a", "b"])
     sizes = F.col("a.size") + F.col("b.size")
     ceiling = minhash.jaccard_ceiling(sizes, F.col("a.sketch"), F.col("b.sketch"))
@@ -98,11 +110,13 @@ def test_sketches_never_put_a_pair_below_its_similarity(spark):
         assert exact <= most and (size > 200 or most < exact + 0.1)
 
 
-def test_odd_rows(spark, odd_docs):
+@pytest.mark.parametrize("in_numpy", [False, True])
+def test_odd_rows(spark, odd_docs, in_numpy):
     [long_line] = odd_docs.where("doc_id = 4").select("text").first()
     added = [(0, "ka\n\nfresh\nfresh\n"), (8, f"{long_line}!"), (None, "fresh"), (8, "ka")]
     docs = odd_docs.unionByName(documents(spark, added), allowMissingColumns=True)
-    found = dedup_lines(docs.withColumn("lines_removed", F.lit("stale")))
+    docs = docs.withColumn("lines_removed", F.lit("stale"))
+    found = dedup_lines(docs, LineMatching(in_numpy=in_numpy))
     assert found.columns == [*odd_docs.columns, "lines_removed"]
     rows = found.collect()
     assert unordered(r[:-1] for r in rows if not r.lines_removed) == unordered(odd_docs.collect())

@@ -8,7 +8,7 @@ import pytest
 from feedwatch.llm import queries
 from feedwatch.llm.documents import read_table
 from feedwatch.llm.mixing import mix_sources, plan_mix
-from tests.llm.corpus import documents, odd_rows, prose, runs_python, unordered, words_of
+from tests.llm.corpus import documents, odd_rows, prose, unordered, words_of
 
 
 def reshared_targets(sizes: dict, weights: dict, share: float, most: float) -> dict:
@@ -23,7 +23,7 @@ def reshared_targets(sizes: dict, weights: dict, share: float, most: float) -> d
         full |= above
 
 
-def test_every_source_comes_within_one_document_of_its_target(spark, medium_dir):
+def test_every_source_comes_within_one_document_of_its_target(spark, medium_dir, runs_python):
     docs = {row.doc_id: row for row in read_table(spark, medium_dir, "documents").collect()}
     result = queries.source_mix(spark, medium_dir)
     by_source = defaultdict(list)
