@@ -45,12 +45,11 @@ SWEEP_COLUMNS = {
     "batch_txn_dtl": [c.BATCH, c.FEED, c.FILE],
 }
 # Of the two tables that grow, it needs the open and latest batches, and the open ones' receipts.
-_IS_OPEN = f"{{batch_txn_sts_sk}} = {BATCH_OPEN}"
-_OPEN_KEYS = "SELECT {batch_txn_sk} FROM {batch_txn} WHERE " + _IS_OPEN
+_OPEN_KEYS = f"SELECT {{batch_txn_sk}} FROM {{batch_txn}} WHERE {{batch_txn_sts_sk}} = {BATCH_OPEN}"
 _LATEST_KEYS = "SELECT MAX({batch_txn_sk}) FROM {batch_txn} GROUP BY {batch_config_sk}"
 SWEEP_ROWS = {
-    "batch_txn": f"{{batch_txn_sk}} IN ({_OPEN_KEYS} UNION {_LATEST_KEYS})",
-    "batch_txn_dtl": f"{{batch_txn_sk}} IN ({_OPEN_KEYS})",
+    "batch_txn": (c.BATCH, f"{_OPEN_KEYS} UNION {_LATEST_KEYS}"),
+    "batch_txn_dtl": (c.BATCH, _OPEN_KEYS),
 }
 
 
