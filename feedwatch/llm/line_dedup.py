@@ -16,7 +16,7 @@ from types import ModuleType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.functions.evaluation import with_computed
+from feedwatch.functions.evaluation import let, with_computed
 from feedwatch.llm import minhash, minhash_arrays
 from feedwatch.llm.documents import document_key, keyed, whole_text
 from feedwatch.llm.steps import spread, stored
@@ -67,19 +67,22 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     firsts = F.array_except(F.collect_list(number), outdone)
     survivors = places.groupBy("place.key").agg(firsts.alias("firsts"))
 
-    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    blanks = F.filter(numbers, lambda at: ~_has_content(F.get("lines", at)))
-    kept = F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks))
-    text = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n")
-    removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("bigint")
-    row = F.col("row").withField("text", text).withField("lines_removed", removed)
-    return (
-        skew_join(keyed(docs), survivors, "key", "left")
-        .withColumn("lines", _lines(F.col("row.text")))
-        .withColumn("kept", kept)
-        .select(row.alias("row"))
-        .select("row.*")
-    )
+    # Computed once: a caller's filter on the new text would otherwise rebuild it for every line.
+    rebuilt = let(_lines(F.col("row.text")), _row_with_kept_lines)
+    joined = skew_join(keyed(docs), survivors, "key", "left")
+    return with_computed(joined, "rebuilt", rebuilt).select("rebuilt.*")
+
+
+def _row_with_kept_lines(lines: Column) -> Column:
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    blanks = F.filter(numbers, lambda at: ~_has_content(F.get(lines, at)))
+
+    def row(kept: Column) -> Column:
+        text = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+        removed = F.coalesce(F.size(lines) - F.size(kept), F.lit(0)).cast("bigint")
+        return F.col("row").withField("text", text).withField("lines_removed", removed)
+
+    return let(F.sort_array(F.concat(F.coalesce("firsts", F.array()), blanks)), row)
 
 
 def _lines(text: Column) -> Column:
