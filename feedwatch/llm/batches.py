@@ -43,6 +43,8 @@ def over_texts(
     def in_slices(*arrays: pa.Array) -> pa.Array:
         sizes = np.sum([pc.binary_length(array) for array in arrays[:text_count]], axis=0)
         parts = [compute(*(array[rows] for array in arrays)) for rows in slices(sizes, slice_bytes)]
+        # A worker outlives its task, and Arrow would keep the most it ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(in_slices, returns)(*map(whole_text, texts), *beside)
