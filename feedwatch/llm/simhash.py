@@ -75,11 +75,8 @@ def simhash_components(
     prints = stored(docs.select(document_key().alias("key"), fingerprint), "simhashes")
     distinct = stored(prints.select(F.col("fingerprint").alias("node")).distinct(), "simhashes")
     shards = max(1, math.ceil(distinct.count() / shard_rows))
-    dealt = distinct.select(
-        "node", F.bit_count("node").alias("level"), F.explode(_deals(radius, shards)).alias(
-            "bucket"
-        )
-    )
+    level, bucket = F.bit_count("node"), F.explode(_deals(radius, shards))
+    dealt = distinct.select("node", level.alias("level"), bucket.alias("bucket"))
     links = compare_tiles(
         dealt, partial(_close_links, radius=radius), "src bigint, dst bigint", tile_rows, radius
     )

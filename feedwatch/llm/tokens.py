@@ -23,7 +23,7 @@ def token_ids(
     """A text's ids, with no special ones added, as little-endian unsigned 32-bit numbers.
 
     The file is read once and travels to the executors. ``by_word`` is for a tokenizer that drops
-    white space and never looks across it: each distinct word of a batch is then encoded only once,
+    white space and never looks across it: a worker then encodes each distinct word only once,
     which gives the same ids several times faster.
     """
     encoder = per_worker(spark, _Encoder, Path(tokenizer_file).read_text("utf-8"))
