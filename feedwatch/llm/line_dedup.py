@@ -32,7 +32,7 @@ class LineMatching:
     bands``. By default that is 99.5 % at the threshold, and 99.998 % at 0.9.
 
     Everything runs as built-in functions in the JVM, unless ``in_numpy`` hands the hashing of
-    shingles to Python workers. The result is the same, for about two thirds of the CPU time.
+    shingles to Python workers. The result is the same, for a little over half the CPU time.
     """
 
     threshold: float = 0.8
