@@ -32,7 +32,7 @@ class LineMatching:
     bands``. By default that is 99.5 % at the threshold, and 99.998 % at 0.9.
 
     Everything runs as built-in functions in the JVM, unless ``in_numpy`` hands the hashing of
-    shingles to Python workers. The result is the same, for a little over half the CPU time.
+    shingles to Python workers. The result is the same, for less CPU time and shuffled text.
     """
 
     threshold: float = 0.8
@@ -58,7 +58,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
     ``lines_removed`` is added, in place of any column of that name.
     """
-    distinct = stored(_distinct_lines(docs, matching), "lines")
+    distinct = stored(_distinct_lines(docs, matching), "lines", unique_values=True)
     places = distinct.select("place", F.lit(False).alias("is_outdone")).unionByName(
         _outdone(docs, distinct, matching).withColumn("is_outdone", F.lit(True))
     )
@@ -107,15 +107,18 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     banding = matching.shingle_chars, matching.bands, matching.band_rows
     rarity = F.greatest(15 - F.floor(F.log2("copies")), F.lit(0))
     node = F.shiftleft(rarity, 59) + F.monotonically_increasing_id()
-    return (
-        matching.hashing.with_bands(lines, "line", *banding)
-        .groupBy("upper", "lower")
-        .agg(
-            F.min("place").alias("place"),
-            F.first("bands").alias("bands"),
-            F.count("*").alias("copies"),
-        )
-        .select(node.alias("node"), "place", "bands")
+    if matching.in_numpy:
+        distinct = _merge_copies(minhash_arrays.with_bands(lines, "line", *banding), "bands")
+    else:
+        # The built-in form gathers hashes by line, which needs no shuffle if it follows the merge.
+        distinct = minhash.with_bands(_merge_copies(lines, "line"), "line", *banding)
+    return distinct.select(node.alias("node"), "place", "bands")
+
+
+def _merge_copies(lines: DataFrame, carried: str) -> DataFrame:
+    """One row for all equal lines: the first ``place``, the ``carried`` column and ``copies``."""
+    return lines.groupBy("upper", "lower").agg(
+        F.min("place").alias("place"), F.first(carried).alias(carried), F.count("*").alias("copies")
     )
 
 
@@ -130,7 +133,8 @@ def _outdone(docs: DataFrame, distinct: DataFrame, matching: LineMatching) -> Da
     # Few buckets are shared, so the bands are looked up among those rather than sorted.
     shared = stored(shared, "buckets").hint("shuffle_hash")
     members = stored(skew_join(banded, shared, "bucket"), "members")
-    lines = stored(_with_text(docs, distinct.join(members, "node", "left_semi")), "texts")
+    wanted = distinct.join(members, "node", "left_semi")
+    lines = stored(_with_text(docs, wanted), "texts", unique_values=True)
     texts = lines.select("node", "text")
 
     to_leaders = members.select(F.col("node").alias("src"), F.col("leader").alias("dst"))

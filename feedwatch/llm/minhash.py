@@ -1,52 +1,78 @@
-"""Character shingles, their MinHash bands and their Jaccard similarity, as column expressions.
+"""Character shingles, their MinHash bands and their Jaccard similarity, by built-in functions.
 
 The signature hashes each shingle once, however long it is (Li, Owen and Zhang, 2012). The range of
 the hashes is cut into bins, and an entry is the least hash of one bin. An empty bin borrows from
 another (Shrivastava, 2017). Two sets agree on an entry with the chance of their Jaccard similarity.
+
+Every function here that takes rows needs the columns beside the texts to tell those rows apart.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from hashlib import sha256
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.functions.evaluation import let, with_computed
+from feedwatch.functions.evaluation import with_computed
 
 SKETCH_WORDS = 24
 
+_BLOCK_SHINGLES = 32
 _CHAR_BYTES = 4
 _MARKS_PER_CUT = 10
 _QUICK_TRIES = 4
 _ROUNDING = 1e-9
 
 
-def shingles(text: Column | str, chars: int, digest: Callable[[Column], Column]) -> Column:
-    """The ``digest`` of every run of ``chars`` code points; a shorter text is one shingle."""
-    # Cutting UTF-8 means counting from its start, whereas UTF-32 can be cut anywhere at once.
-    width = F.lit(chars * _CHAR_BYTES)
-
-    def cut(wide: Column) -> Column:
-        last = F.greatest(F.octet_length(wide) - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: digest(F.substring(wide, start, width)))
+def with_shingles(
+    rows: DataFrame, texts: Sequence[str], chars: int, digest: str = "xxhash64"
+) -> DataFrame:
+    """The rows with each of their ``texts`` replaced by the hashes of its shingles.
 
-    return let(F.encode(text, "UTF-32"), cut)
+    A shingle is a run of ``chars`` code points, or all of a shorter text, and ``digest`` names the
+    SQL function that hashes it. The hashes come in any order, some of them repeatedly. The other
+    columns must tell the rows apart; nothing is shuffled if the rows are partitioned by them.
 
-
-def shingle_set(text: Column | str, chars: int) -> Column:
-    """A text's distinct shingles, each standing as its 64-bit hash."""
-    return F.array_distinct(shingles(text, chars, F.xxhash64))
+    Spark interprets a function that it applies to the elements of an array. So a text is cut into
+    blocks instead, and the shingles of a block are spelled out, which Spark compiles.
+    """
+    others = [name for name in rows.columns if name not in texts]
+    # Cutting UTF-8 means counting from its start, whereas UTF-32 can be cut anywhere at once.
+    wide = F.array(*(F.encode(text, "UTF-32") for text in texts))
+    width, stride = chars * _CHAR_BYTES, _BLOCK_SHINGLES * _CHAR_BYTES
+
+    def last_start(of: str) -> Column:
+        return F.greatest(F.octet_length(of) - (width - 1), F.lit(1))
+
+    starts = F.sequence(F.lit(1), last_start("wide"), F.lit(stride))
+    block = F.substring("wide", F.col("start"), stride + width - _CHAR_BYTES)
+    # A text's last block is filled up with its last shingle.
+    hashes = ", ".join(
+        f"{digest}(substring(block, if(last < {at}, last, {at}), {width}))"
+        for at in range(1, stride, _CHAR_BYTES)
+    )
+    gathered = [
+        F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("hashes")))).alias(text)
+        for side, text in enumerate(texts)
+    ]
+    return (
+        rows.select(*others, F.posexplode(wide).alias("side", "wide"))
+        .withColumn("start", F.explode_outer(starts))
+        .withColumn("block", F.coalesce(block, F.lit(b"")))
+        .withColumn("last", last_start("block"))
+        .withColumn("hashes", F.expr(f"array({hashes})"))
+        .groupBy(*others)
+        .agg(*gathered)
+    )
 
 
 def with_similarity(rows: DataFrame, text: str, other: str, chars: int) -> DataFrame:
-    """Add the Jaccard ``similarity`` of the shingle sets of two texts."""
-    sets = {"ours": shingle_set(text, chars), "theirs": shingle_set(other, chars)}
-    common = F.size(F.array_intersect(*sets))
-    similarity = common / (F.size("ours") + F.size("theirs") - common)
-    return with_computed(rows.withColumns(sets), "similarity", similarity).drop(*sets)
+    """The rows with two texts replaced by the Jaccard ``similarity`` of their sets of shingles."""
+    similarity = F.size(F.array_intersect(text, other)) / F.size(F.array_union(text, other))
+    hashed = with_shingles(rows, [text, other], chars)
+    return with_computed(hashed, "similarity", similarity).drop(text, other)
 
 
 def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: int) -> DataFrame:
@@ -54,7 +80,7 @@ def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: in
     size = bands * band_rows
     # The lowest value of each bin is sorted in as a mark, so what follows a mark is a bin's least.
     marks = [math.ceil(2**32 * number / size) - 2**31 for number in range(size)]
-    hashes = F.sort_array(F.concat(shingles(text, chars, F.hash), F.lit(marks)))
+    hashes = F.sort_array(F.concat(text, F.lit(marks)))
 
     # Marks are searched from the nearest of a few cuts, rather than each from the very start.
     runs = {f"tail_{at}": run for at, run in enumerate(batched(marks, _MARKS_PER_CUT))}
@@ -68,7 +94,8 @@ def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: in
     signature = [_densified("minima", number, size) for number in range(size)]
     others = [name for name in rows.columns if name != text]
     return (
-        rows.select(*others, hashes.alias("sorted"))
+        with_shingles(rows, [text], chars, "hash")
+        .select(*others, hashes.alias("sorted"))
         .withColumns(tails)
         .withColumns(dict(zip(names, following)))
         .withColumn("minima", F.array(*minima, names[-1]))
@@ -113,7 +140,8 @@ def parity_sketches(texts: DataFrame, chars: int) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1))
     sketch = F.transform(numbers, lambda number: F.coalesce(F.col("words")[number], F.lit(0)))
     return (
-        texts.select("node", F.explode(shingle_set("text", chars)).alias("shingle"))
+        with_shingles(texts.select("node", "text"), ["text"], chars)
+        .select("node", F.explode_outer(F.array_distinct("text")).alias("shingle"))
         .groupBy("node", word.alias("word"))
         .agg(F.bit_xor(bit).alias("bits"), F.count("*").alias("size"))
         .groupBy("node")

@@ -1,7 +1,7 @@
 """The bands, similarities and sketches of ``minhash``, computed with numpy in Python workers.
 
-Spark interprets a function that it applies to the elements of an array, which is slow for one call
-per character. Here all shingles of many texts are hashed at once. The bands are the very same.
+Built-in functions copy each shingle and sort all hashes of a text. Here all shingles of many texts
+are hashed at once, and a signature needs no sort. The bands are the very same.
 """
 
 from collections.abc import Callable
@@ -45,7 +45,7 @@ def with_bands(rows: DataFrame, text: str, chars: int, bands: int, band_rows: in
 
 
 def with_similarity(rows: DataFrame, text: str, other: str, chars: int) -> DataFrame:
-    """Add the Jaccard ``similarity`` of the shingle sets of two texts that are not empty."""
+    """The rows with two non-empty texts replaced by the ``similarity`` of their shingle sets."""
 
     def similarities(*both: pa.Array) -> pa.Array:
         sets = [_shingle_sets(texts, chars) for texts in both]
@@ -53,7 +53,8 @@ def with_similarity(rows: DataFrame, text: str, other: str, chars: int) -> DataF
         ours, theirs, either = (np.bincount(_owners(keys, len(both[0]))) for keys in sets)
         return pa.array((ours + theirs - either) / either)
 
-    return rows.withColumn("similarity", over_texts(similarities, "double", text, other))
+    similarity = over_texts(similarities, "double", text, other)
+    return rows.withColumn("similarity", similarity).drop(text, other)
 
 
 def parity_sketches(texts: DataFrame, chars: int) -> DataFrame:

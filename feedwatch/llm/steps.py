@@ -19,12 +19,19 @@ _PASS_SETTINGS = {
 }
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage, and have Spark release their shuffles."""
+def stored(rows: DataFrame, purpose: str, unique_values: bool = False) -> DataFrame:
+    """Compute ``rows`` once into shared storage, and have Spark release their shuffles.
+
+    With ``unique_values``, such as hashes, Parquet spends no time on building dictionaries.
+    """
     conf = rows.sparkSession.conf
+    settings = _PASS_SETTINGS | ({"parquet.enable.dictionary": "false"} if unique_values else {})
     with ExitStack() as afterwards:
-        for name, value in _PASS_SETTINGS.items():
-            afterwards.callback(conf.set, name, conf.get(name))
+        for name, value in settings.items():
+            if (before := conf.get(name, None)) is None:
+                afterwards.callback(conf.unset, name)
+            else:
+                afterwards.callback(conf.set, name, before)
             conf.set(name, value)
         return materialize(rows, purpose)
 

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from feedwatch.llm import minhash, minhash_arrays, queries
 from feedwatch.llm.documents import read_table
@@ -73,11 +74,8 @@ def test_the_sample_ends_as_with_all_pairs(spark, small_dir):
 def test_pairs_right_at_the_threshold_share_a_band(spark, shingles):
     rng = random.Random(11)
     ribbons = [noise(rng, shingles * 10 // 9 + 8) for _ in range(400)]
-    rows = [
-        (n, text)
-        for n, it in enumerate(ribbons)
-        for text in (it[: shingles + 8], it[-shingles - 8 :])
-    ]
+    texts = [text for it in ribbons for text in (it[: shingles + 8], it[-shingles - 8 :])]
+    rows = list(enumerate(texts))
     assert similarity(shingles_of(rows[0][1]), shingles_of(rows[1][1])) == 0.8
     banded = sorted(minhash.with_bands(documents(spark, rows), "text", 9, 10, 4).collect())
     shared = [bool({*a.bands} & {*b.bands}) for a, b in zip(banded, banded[1:])]
@@ -87,13 +85,28 @@ def test_pairs_right_at_the_threshold_share_a_band(spark, shingles):
 def test_numpy_gives_the_same_bands_and_both_the_exact_similarities(spark):
     ribbon = noise(random.Random(14), 3_000) + "ab" * 50
     starts_and_sizes = [(0, 1), (1, 1), (5, 8), (9, 9), (0, 12), (0, 3_100), (2_990, 70)]
+    starts_and_sizes += [(size, size) for size in range(38, 76)]
     pairs = [(ribbon[at : at + n], ribbon[at + n // 9 : at + n + 1]) for at, n in starts_and_sizes]
-    table = spark.createDataFrame(pairs, ["text", "other"]).coalesce(1)
-    exact = [(*pair, similarity(*map(shingles_of, pair))) for pair in pairs]
-    bands = minhash.with_bands(table, "text", 9, 10, 4).collect()
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, ["number", "text", "other"]).coalesce(1)
+    exact = [(number, similarity(*map(shingles_of, pair))) for number, *pair in rows]
+    bands = sorted(minhash.with_bands(table, "text", 9, 10, 4).collect())
     assert minhash_arrays.with_bands(table, "text", 9, 10, 4).collect() == bands
     for hashing in (minhash, minhash_arrays):
-        assert hashing.with_similarity(table, "text", "other", 9).collect() == exact
+        assert sorted(hashing.with_similarity(table, "text", "other", 9).collect()) == exact
+
+
+@pytest.mark.parametrize("chars", [1, 9])
+def test_blocks_hold_exactly_the_shingles_of_a_text_of_any_length(spark, chars):
+    ribbon = noise(random.Random(15), 140)
+    rows = [(size, ribbon[:size]) for size in range(len(ribbon))]
+    table = spark.createDataFrame(rows, ["size", "text"]).repartition("size")
+    hashed = minhash.with_shingles(table, ["text"], chars)
+    assert hashed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {size: {value % 2**64 for value in hashes} for size, hashes in hashed.collect()}
+    for size, text in rows:
+        runs = [text[at : at + chars] for at in range(max(size - chars + 1, 1))]
+        assert found[size] == {xxh64_intdigest(run.encode("utf-32-be"), 42) for run in runs}
 
 
 @pytest.mark.parametrize("hashing", [minhash, minhash_arrays])
