@@ -34,7 +34,9 @@ def load_merge_sweep(
     stored = f"{output}/tables"
     for name in ("batch_config", "batch_config_dtl", "batch_txn"):
         load_export(spark, f"{export_dir}/{name}", DECLARED[name], f"{stored}/{name}")
-    delivered = load_export(spark, f"{export_dir}/batch_txn_dtl", RECEIPTS, f"{output}/delivered")
+    delivered = load_export(
+        spark, f"{export_dir}/batch_txn_dtl", RECEIPTS, f"{output}/delivered", store_clean=False
+    )
     ReceiptArchive(spark, f"{stored}/batch_txn_dtl").load(delivered.clean)
     with_changes = open_tables(spark, stored).replacing(batch_txn_changes=changes)
     merge_batch_changes(spark, with_changes, f"{stored}/batch_txn/clean")
