@@ -8,7 +8,7 @@ from feedwatch.llm.documents import fold, read_table, vocabulary_path
 from feedwatch.llm.embedding_dedup import embedding_components
 from feedwatch.llm.language import LanguageModel, fit_languages
 from feedwatch.llm.license_scan import scan_licenses
-from feedwatch.llm.line_dedup import LineMatching, dedup_lines
+from feedwatch.llm.line_dedup import dedup_lines
 from feedwatch.llm.segmentations import read_pieces
 
 MIX = {"weights": (5, 2, 1), "share": 1.5, "max_repeats": 2}
@@ -106,7 +106,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line."""
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return dedup_lines(texts, LineMatching(in_numpy=True))
+    return dedup_lines(texts)
 
 
 def _held_out() -> Column:

@@ -70,6 +70,14 @@ def test_the_sample_ends_as_with_all_pairs(spark, small_dir):
     ]
 
 
+def test_the_ready_made_job_needs_no_python_workers(spark, tmp_path, runs_python):
+    line = noise(random.Random(16), 200)
+    docs = documents(spark, [(1, line), (2, f"{line}!\nfresh")])
+    docs.write.save(f"{tmp_path}/documents.parquet", "parquet")
+    found = queries.deduplicated_lines(spark, str(tmp_path))
+    assert sorted(found.collect()) == [(1, line, 0), (2, "fresh", 1)] and not runs_python(found)
+
+
 @pytest.mark.parametrize("shingles", [9, 45, 450])
 def test_pairs_right_at_the_threshold_share_a_band(spark, shingles):
     rng = random.Random(11)
